@@ -150,7 +150,9 @@ def f_scores(train: DataFrame, columns: Sequence[str], target: str, keep: int) -
     column scores 0.  One aggregate pass computes every correlation.
     """
     n = F.count("*")
-    aggs = [n.alias("n")] + [F.corr(c, target).alias(f"r{i}") for i, c in enumerate(columns)]
+    aggs = [n.alias("n")] + [
+        F.try_divide(F.covar_pop(c, target), F.sqrt(F.var_pop(c) * F.var_pop(target))).alias(f"r{i}")
+        for i, c in enumerate(columns)]
     row = train.agg(*aggs)
     packed = F.array(*[
         F.struct(F.lit(i).alias("feature_index"), F.col(f"r{i}").alias("r")) for i in range(len(columns))
@@ -158,7 +160,7 @@ def f_scores(train: DataFrame, columns: Sequence[str], target: str, keep: int) -
     scores = row.select("n", F.inline(packed)).select(
         "feature_index",
         F.when(F.col("r").isNull() | F.isnan("r"), 0.0)
-        .otherwise(F.col("r") ** 2 / (1 - F.col("r") ** 2) * (F.col("n") - 2)).alias("f_score"))
+        .otherwise(F.try_divide(F.col("r") ** 2, 1 - F.col("r") ** 2) * (F.col("n") - 2)).alias("f_score"))
     rank = F.row_number().over(Window.orderBy(F.desc("f_score"), "feature_index"))
     return scores.withColumn("selected", rank <= keep)
 
