@@ -23,8 +23,8 @@ NEIGHBOUR_SCHEMA = "query_id long, point_id long, distance double"
 def _block_topk(k: int, farthest: bool):
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         if q.empty or p.empty:
-            return pd.DataFrame({"query_id": pd.Series([], "int64"), "point_id": pd.Series([], "int64"),
-                                 "distance": pd.Series([], "float64")})
+            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "point_id": pd.Series([], dtype="int64"),
+                                 "distance": pd.Series([], dtype="float64")})
         p = p.sort_values("pid", kind="stable")
         pid = p["pid"].to_numpy(np.int64)
         pv = np.stack(p["vec"].to_numpy()).astype(np.float64)
