@@ -22,6 +22,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` over all cores when it arrives in fewer partitions.
+
+    A small table stored as one file is read as one partition; before a
+    CPU-heavy expansion (n-grams, distance blocks) its rows are spread so that
+    every core works.  Large inputs already have enough partitions and pass
+    through without a shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *keys) if keys else df.repartition(want)
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame (an aggregate) to every row of ``df``, by broadcast."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import md5_draw
-from tessera.operators.common import broadcast_if_small
+from tessera.operators.common import broadcast_if_small, spread
 from tessera.operators.relational import global_positions
+from tessera.session import materialize
 
 WS = r"(?U)\s+"
 # Latin and Arabic punctuation deleted by normalisation.
@@ -104,7 +105,7 @@ def char_ngrams(text, n_min: int = 2, n_max: int = 5):
 
 def term_counts(docs: DataFrame, key: str, terms) -> DataFrame:
     """``(key, term, count)``: terms exploded and counted per document."""
-    return docs.select(key, F.explode(terms).alias("term")).groupBy(key, "term").agg(F.count("*").alias("count"))
+    return spread(docs, key).select(key, F.explode(terms).alias("term")).groupBy(key, "term").agg(F.count("*").alias("count"))
 
 
 def tfidf(counts: DataFrame, split: DataFrame, key: str, max_terms: int | None = None) -> DataFrame:
@@ -116,7 +117,8 @@ def tfidf(counts: DataFrame, split: DataFrame, key: str, max_terms: int | None =
     code point order), a bounded table that is broadcast; otherwise it is every
     training term, joined by a shuffle.  ``(key, term, weight)``.
     """
-    c = counts.join(split, key)
+    # the counts feed both the fitted statistics and the weights: write them once
+    c = materialize(counts, counts.sparkSession, "term_counts").join(split, key)
     train = c.filter(F.col("split") == "train")
     n_train = split.filter(F.col("split") == "train").count()
     stats = train.groupBy("term").agg(F.count("*").alias("df"), F.sum("count").alias("total"))
