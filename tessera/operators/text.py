@@ -194,7 +194,7 @@ def linear_svm(weights: DataFrame, labels: DataFrame, key: str, label: str, reg:
     train_terms = weights.join(lab.filter(F.col("split") == "train").select(key), key).select("term").distinct()
     index = global_positions(train_terms, ["term"], "idx")
     size = max(1, train_terms.count())
-    rows = sparse_rows(weights, key, index, size).join(lab, key)
+    rows = materialize(sparse_rows(weights, key, index, size).join(lab, key), weights.sparkSession, "sparse_rows")
     indexer = StringIndexer(inputCol=label, outputCol="_y", stringOrderType="alphabetAsc").fit(
         rows.filter(F.col("split") == "train"))
     train = indexer.transform(rows.filter(F.col("split") == "train"))
