@@ -79,8 +79,10 @@ def alternating_pairs(lines: DataFrame, key: str = "line_no", text: str = "text"
     stats = tagged.agg(F.count("*").alias("n_pairs"), F.count_if(~F.col("_fits")).alias("n_length_dropped")).select(
         "n_pairs", "n_length_dropped", F.try_divide(F.col("n_length_dropped"), F.col("n_pairs")).alias("share_dropped"))
     kept = tagged.filter("_fits").drop("_fits")
-    first = F.row_number().over(Window.partitionBy("question", "answer").orderBy("pair"))
-    return kept.withColumn("_r", first).filter("_r = 1").drop("_r"), stats
+    # the first copy of each (question, answer); a grouped minimum combines map-side, so a text pair
+    # repeated in a large share of the corpus never lands whole in one task
+    first = kept.groupBy("question", "answer").agg(F.min(F.struct("pair", "q_line_no", "a_line_no")).alias("f"))
+    return first.select("f.pair", "f.q_line_no", "f.a_line_no", "question", "answer"), stats
 
 
 def test_split(pairs: DataFrame, key: str = "q_line_no", max_test: int = 2500, seed: int = 0) -> DataFrame:
@@ -251,9 +253,10 @@ def movie_pairs(lines: DataFrame, convos: DataFrame, key: str = "line_no", text:
 
 
 def dedup_turns(turns: DataFrame) -> DataFrame:
-    """One message per (session_id, turn): the one with the smallest msg_id."""
-    w = Window.partitionBy("session_id", "turn").orderBy("msg_id")
-    return turns.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    """One message per (session_id, turn): the one with the smallest msg_id (a map-side grouped minimum)."""
+    rest = [c for c in turns.columns if c not in ("session_id", "turn", "msg_id")]
+    first = turns.groupBy("session_id", "turn").agg(F.min(F.struct("msg_id", *rest)).alias("_m"))
+    return first.select("_m.msg_id", "session_id", "turn", *[F.col(f"_m.{c}").alias(c) for c in rest]).select(*turns.columns)
 
 
 def adjacent_pairs(turns: DataFrame) -> DataFrame:

@@ -167,3 +167,73 @@ def census_model_comparison(spark: SparkSession, data_dir: str, models=None, bal
             rows.append((bal, name, n_train, float(s["f1"]), float(s["accuracy"])))
     out = spark.createDataFrame(rows, "balance string, model string, n_train bigint, f1 double, accuracy double")
     return materialize(out, spark, "census_model_scores")
+
+
+def stratified_folds(df: DataFrame, key: F.Column, folds: int = 3, label: str = "label", seed: int = 0) -> DataFrame:
+    """Adds ``fold``: within each class, rows ordered by the md5 draw of their key are dealt round-robin.
+
+    Positions come from a distributed numbering of (class, draw), so a large
+    class is not numbered in one task.
+    """
+    from tessera.functions.columns import md5_draw
+    from tessera.operators.relational import global_positions
+
+    drawn = df.withColumn("_d", md5_draw(F.concat(F.lit(f"{seed}:"), key.cast("string"))))
+    pos = global_positions(drawn, [label, "_d"], "_g")
+    start = pos.groupBy(label).agg(F.min("_g").alias("_s"))
+    return pos.join(F.broadcast(start), label).withColumn("fold", ((F.col("_g") - F.col("_s")) % folds).cast("int")).drop(
+        "_d", "_g", "_s")
+
+
+def sample_settings(trees, depths, n: int, seed: int) -> list[tuple[int, int | None]]:
+    """``n`` distinct (trees, depth) settings of the grid, the ones with the smallest md5 draw of ``seed:trees:depth``."""
+    import hashlib
+
+    def draw(t, d):
+        return int(hashlib.md5(f"{seed}:{t}:{d}".encode()).hexdigest()[:8], 16)
+
+    grid = [(t, d) for t in trees for d in depths]
+    return sorted(grid, key=lambda s: (draw(*s), s[0], -1 if s[1] is None else s[1]))[:n]
+
+
+def census_forest_search(spark: SparkSession, data_dir: str, trees=range(200, 2001, 200),
+                         depths=(10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 110, None), n_settings: int = 10,
+                         seed: int = 42, folds: int = 3, depth_limit: int = 30, parallelism: int = 6) -> DataFrame:
+    """Random search over forest size and depth with stratified k-fold cross-validation, then a refit.
+
+    Training rows are the SMOTE-balanced census training rows, written once
+    with their fold.  Depths beyond the engine's limit (30) and unlimited depth
+    are fitted at the limit; the table reports the grid value (null for
+    unlimited).  Fold fits run ``parallelism`` at a time on the shared
+    session.  One row per setting: trees, depth, mean_f1, best, test_f1 (best
+    row only).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    train, test = _split(spark, data_dir)
+    balanced = smote(train.select("person_id", "features", "label"), k=5, seed=0)
+    key = F.coalesce(F.col("person_id").cast("string"), F.concat(F.lit("s"), F.xxhash64("features").cast("string")))
+    folded = materialize(stratified_folds(balanced, key, folds), spark, "forest_folds")
+    settings = sample_settings(trees, depths, n_settings, seed)
+
+    def capped(d):
+        return depth_limit if d is None else min(d, depth_limit)
+
+    def fit_score(fit_rows, score_rows, t, d):
+        pred = md.random_forest(fit_rows, score_rows, trees=t, depth=capped(d), seed=seed)
+        return float(score_binary(pred).first()["f1"])
+
+    # settings that differ only beyond the depth limit fit the same forest: fit each once
+    fits = sorted({(t, capped(d), k) for t, d in settings for k in range(folds)})
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = dict(zip(fits, pool.map(lambda j: fit_score(folded.filter(F.col("fold") != j[2]),
+                                                             folded.filter(F.col("fold") == j[2]), j[0], j[1]), fits)))
+    mean = {}
+    for t, d in settings:
+        for k in range(folds):
+            mean.setdefault((t, d), []).append(scores[(t, capped(d), k)])
+    mean = {s: sum(v) / len(v) for s, v in mean.items()}
+    best = min(settings, key=lambda s: (-mean[s], s[0], float("inf") if s[1] is None else s[1]))
+    test_f1 = fit_score(folded, test, *best)
+    rows = [(t, d, mean[(t, d)], (t, d) == best, test_f1 if (t, d) == best else None) for t, d in settings]
+    return spark.createDataFrame(rows, "trees int, depth int, mean_f1 double, best boolean, test_f1 double")
