@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tessera.plans import building_blocks as blocks
 from tessera.plans import census, chat, dialect, networks, samples, telemetry
 from tests.compare import assert_same, data_dir, duck
 
@@ -57,6 +58,21 @@ CASES = [
     (dialect.char_tfidf, dialect.CHAR_TFIDF_SQL),
     (dialect.top_vocabulary, dialect.TOP_VOCABULARY_SQL),
     (dialect.fixed_length_sequences, dialect.FIXED_LENGTH_SEQUENCES_SQL),
+    (blocks.project, blocks.PROJECT_SQL),
+    (blocks.select_pings, blocks.SELECT_PINGS_SQL),
+    (blocks.weekdays_only, blocks.WEEKDAYS_ONLY_SQL),
+    (blocks.within_horizon, blocks.WITHIN_HORIZON_SQL),
+    (blocks.keep_matching, blocks.KEEP_MATCHING_SQL),
+    (blocks.filter_by_scalar, blocks.FILTER_BY_SCALAR_SQL),
+    (blocks.lookup, blocks.LOOKUP_SQL),
+    (blocks.group_mean, blocks.GROUP_MEAN_SQL),
+    (blocks.group_distinct_count, blocks.GROUP_DISTINCT_COUNT_SQL),
+    (blocks.group_sorted_set, blocks.GROUP_SORTED_SET_SQL),
+    (blocks.group_ordered_list, blocks.GROUP_ORDERED_LIST_SQL),
+    (blocks.top_with_ties, blocks.TOP_WITH_TIES_SQL),
+    (blocks.sorted_head, blocks.SORTED_HEAD_SQL),
+    (blocks.dedup_keep_first, blocks.DEDUP_KEEP_FIRST_SQL),
+    (blocks.math_functions, blocks.MATH_FUNCTIONS_SQL),
 ]
 
 
