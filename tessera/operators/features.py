@@ -22,6 +22,12 @@ def nullify(df: DataFrame, token: str = "?") -> DataFrame:
     ])
 
 
+def recode(df: DataFrame, col: str, mapping: dict, name: str | None = None) -> DataFrame:
+    """Many-to-one value map as a literal map expression; values without an entry become null."""
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    return df.withColumn(name or col, F.try_element_at(m, F.col(col)))
+
+
 def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     """Most frequent non-null value of each column, ties by the smallest value.
 

@@ -137,6 +137,16 @@ def census_value_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.filter(keep).select("person_id", "fnlwgt", "capital_gain")
 
 
+# Income texts grouped into two named classes; anything else is unmapped.
+INCOME_GROUPS = {"<=50K": "low", "<=50K.": "low", ">50K": "high", ">50K.": "high"}
+
+
+def recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income text recoded to a named class through a many-to-one map (unmapped values become null)."""
+    raw = read_census(spark, data_dir).select("person_id", "income")
+    return fx.recode(raw, "income", INCOME_GROUPS, "income_group")
+
+
 def census_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test per person by a seeded hash of the id."""
     return hash_split(read_census(spark, data_dir).select("person_id"))
@@ -203,6 +213,12 @@ SELECT person_id, fnlwgt, capital_gain FROM census
 WHERE (fnlwgt <= 900000 OR fnlwgt IS NULL) AND (capital_gain <> 0 OR capital_gain IS NULL)
 """
 
+RECODE_SQL = """
+SELECT person_id, income, CASE WHEN income IN ('<=50K', '<=50K.') THEN 'low' WHEN income IN ('>50K', '>50K.') THEN 'high' END
+       AS income_group
+FROM census
+"""
+
 CENSUS_HASH_SPLIT_SQL = """
 SELECT person_id, CASE WHEN ('0x' || substr(md5('0:' || person_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.3
        THEN 'test' ELSE 'train' END AS split

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import dialogue as dg
 from tessera.operators import intents as it
 from tessera.session import materialize, read_table, run_dir
+from tessera.sources.files import write_dataset
 
 log = logging.getLogger(__name__)
 
@@ -118,10 +119,10 @@ def chat_corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepared(spark, data_dir)
     out = run_dir(spark, "chat_corpus")
     pairs = p["pairs"]
-    pairs.select("split", F.concat_ws("\t", "question", "answer").alias("value")).write.partitionBy("split").text(
-        os.path.join(out, "pairs"))
-    p["vocab"].write.partitionBy("side").parquet(os.path.join(out, "vocabulary"))
-    p["sequences"].write.partitionBy("split").parquet(os.path.join(out, "sequences"))
+    write_dataset(pairs.withColumn("line", F.concat_ws("\t", "question", "answer")), os.path.join(out, "pairs"),
+                  ["split"], text_column="line")
+    write_dataset(p["vocab"], os.path.join(out, "vocabulary"), ["side"])
+    write_dataset(p["sequences"], os.path.join(out, "sequences"), ["split"])
     log.info("pairs dropped by the length rule: %s", p["stats"].first())
     return pairs.join(p["sequences"].drop("split"), "q_line_no").select(
         "q_line_no", "split", "question", "answer", "question_ids", "answer_ids")

@@ -63,3 +63,14 @@ def read_intents(spark: SparkSession, path: str) -> DataFrame:
     doc = spark.read.schema(schema).option("multiLine", "true").json(path)
     return doc.select(F.posexplode("intents").alias("intent_pos", "i")).select(
         F.col("intent_pos").cast("int"), "i.tag", "i.patterns", "i.responses")
+
+
+def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = (), text_column: str | None = None) -> None:
+    """Persist a dataset: parquet partitioned by ``partition_by``, or plain text lines of ``text_column``."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if text_column is not None:
+        df.select(*partition_by, F.col(text_column).alias("value")).write.partitionBy(*partition_by).text(path)
+    else:
+        writer.parquet(path)

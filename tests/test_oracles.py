@@ -29,6 +29,7 @@ CASES = [
     (census.census_one_hot, census.CENSUS_ONE_HOT_SQL),
     (census.census_value_filters, census.CENSUS_VALUE_FILTERS_SQL),
     (census.census_hash_split, census.CENSUS_HASH_SPLIT_SQL),
+    (census.recode, census.RECODE_SQL),
     (census.value_distribution, census.VALUE_DISTRIBUTION_SQL),
     (samples.standard_scale, samples.STANDARD_SCALE_SQL),
     (samples.minmax_scale, samples.MINMAX_SCALE_SQL),
