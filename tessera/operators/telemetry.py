@@ -174,3 +174,19 @@ def daily_distinct_vehicles(pings: DataFrame, sketch: bool = False, rsd: float =
     if not sketch:
         return keyed.groupBy("line_id", "day").agg(F.count_distinct("vehicle_id").alias("vehicles"))
     return keyed.groupBy("line_id", "day").agg(F.approx_count_distinct("vehicle_id", rsd).alias("vehicles"))
+
+
+def on_time_share(pings: DataFrame, tolerance_s: int = 60) -> DataFrame:
+    """Weekday punctuality per line and hour: at-stop pings, and the percentage within ``tolerance_s`` of the timetable."""
+    rows = weekday_stop_pings(pings)
+    on_time = (F.abs(F.col("delay_s")) <= tolerance_s).cast("int")
+    return rows.groupBy("line_id", "hour").agg(
+        F.count("*").alias("n_pings"), round_ratio(F.sum(on_time), F.count("*"), scale=100).alias("on_time_pct"))
+
+
+def feed_lateness(pings: DataFrame, late_after_s: int = 3600) -> DataFrame:
+    """Per arrival file: rows, rows that arrived more than ``late_after_s`` after they were taken, and the largest lag."""
+    lag = F.unix_micros("arrived_at") - F.unix_micros("ts")
+    return pings.groupBy("source_file").agg(
+        F.count("*").alias("n_rows"), F.count_if(lag > late_after_s * 1_000_000).alias("n_late"),
+        (F.max(lag) / 1_000_000).alias("max_lag_s"))

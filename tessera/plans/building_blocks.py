@@ -150,7 +150,7 @@ def array_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.get(w, 0).alias("first"), F.get(w, 1).alias("second")).alias("head"))
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 _H = "strftime(ts AT TIME ZONE 'UTC', '%H')"
 SELECT_PINGS_SQL = f"SELECT * FROM pings WHERE line_id = 40 AND stop_id = 279 AND at_stop = 1 AND {_H} IN ('07', '08', '09')"
 PROJECT_SQL = "SELECT ts, line_id, vehicle_id, delay_s / 60.0 AS delay_min FROM pings"

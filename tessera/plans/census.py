@@ -1,4 +1,4 @@
-"""Census survey jobs: profiling, cleaning, encoding, splitting and probability tables.
+"""Census jobs: profiling, cleaning, encoding, splitting and probability tables.
 
 The raw table has one row per surveyed person; ``?`` marks a missing answer and
 ``income`` (``<=50K`` / ``>50K``, sometimes with a trailing full stop) is the label.
@@ -27,7 +27,7 @@ CENSUS_SCHEMA = T.StructType([
 ])
 NUMERIC = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
 CATEGORICAL = ["workclass", "education", "marital_status", "occupation", "relationship", "race", "sex", "native_country"]
-# Model feature order: the survey's column order.
+# Model feature order: the census table's column order.
 FEATURES = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
             "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country"]
 FENCED = ["age", "fnlwgt", "capital_gain", "capital_loss", "hours_per_week"]
@@ -165,7 +165,7 @@ def chi2_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.chi2_scores(scaled, cols, "income_label", keep=int(0.1 * len(cols)))
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 _CENSUS_COLS = ["person_id", "age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
                 "occupation", "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week",
                 "native_country", "income"]

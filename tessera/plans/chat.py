@@ -191,7 +191,7 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(replies, spark, "routed_replies")
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 _CHAT = "(SELECT line_no, text FROM corpus_lines WHERE file = 'chat')"
 _MAP = "MAP {" + ", ".join("'" + k.replace("'", "''") + "': '" + v + "'" for k, v in CONTRACTIONS.items()) + "}"
 

@@ -141,7 +141,7 @@ def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.embed(p, "post_id", "text", vectors)
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 _TOKS = "list_filter(regexp_split_to_array({x}, '\\s+'), lambda t: t <> '')"
 _STOP = f"""stop AS (SELECT t FROM (SELECT unnest({_TOKS.format(x='text')}) AS t FROM dialect_posts)
                 GROUP BY t ORDER BY count(*) DESC, t LIMIT 30)"""

@@ -72,7 +72,7 @@ def cheapest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.cheapest_paths(gr.undirected_edges(read_table(spark, data_dir, "route_edges")), ROUTE_SOURCE)
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 UNDIRECTED_EDGES_SQL = """
 WITH e AS (SELECT * FROM route_edges WHERE weight IS NOT NULL AND src <> dst),
 p AS (SELECT least(src, dst) AS a, greatest(src, dst) AS b, arg_min(weight, edge_id) AS weight FROM e GROUP BY 1, 2)

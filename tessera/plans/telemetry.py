@@ -65,6 +65,16 @@ def daily_distinct_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFr
     return ops.daily_distinct_vehicles(_pings(spark, data_dir))
 
 
+def line_on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday share of at-stop pings within a minute of the timetable, per line and hour."""
+    return ops.on_time_share(_pings(spark, data_dir), tolerance_s=60)
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each arrival file delivered its pings: rows more than an hour behind and the largest lag."""
+    return ops.feed_lateness(_pings(spark, data_dir), late_after_s=3600)
+
+
 def ingest_ping_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse raw ping lines once and write them split by verdict under ``out_dir``.
 
@@ -87,7 +97,7 @@ def ping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
-# Reference SQL (DuckDB) for the telemetry jobs; timestamps are UTC instants.
+# Expected results as DuckDB SQL, for the telemetry jobs; timestamps are UTC instants.
 _ROUND2 = "sign({s})::BIGINT * ((2 * {q} * abs({s}) + {n}) // (2 * {n})) / 100.0"
 
 HOURLY_DELAY_SQL = f"""
@@ -171,3 +181,17 @@ SELECT source_file, line_no, timezone('UTC', tsv) AS ts, CAST(p[2] AS INTEGER) A
        CAST(p[9] AS INTEGER) AS stop_id, CAST(p[10] AS INTEGER) AS at_stop
 FROM c WHERE tsv IS NOT NULL
 """
+
+LINE_ON_TIME_SHARE_SQL = f"""
+SELECT line_id, strftime(ts AT TIME ZONE 'UTC', '%H') AS hour, count(*) AS n_pings,
+       {_ROUND2.format(s='sum((abs(delay_s) <= 60)::INTEGER)', n='count(*)', q=10000)} AS on_time_pct
+FROM pings WHERE at_stop = 1 AND delay_s IS NOT NULL AND isodow(ts AT TIME ZONE 'UTC') <= 5
+GROUP BY 1, 2
+"""
+
+FEED_LATENESS_SQL = """
+SELECT source_file, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(ts) > 3600000000) AS n_late,
+       max(epoch_us(arrived_at) - epoch_us(ts)) / 1000000 AS max_lag_s
+FROM pings GROUP BY 1
+"""

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with a DuckDB query that states the expected rows."""
 
 from __future__ import annotations
 

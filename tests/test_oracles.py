@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB over the sf0.01 tables."""
+"""Every job that has expected-result SQL gives the same rows as DuckDB over the sf0.01 tables."""
 
 import os
 
@@ -18,6 +18,8 @@ CASES = [
     (telemetry.ping_dedup, telemetry.PING_DEDUP_SQL),
     (telemetry.ping_ingest, telemetry.PING_INGEST_SQL),
     (telemetry.daily_distinct_vehicles_approx, telemetry.DAILY_DISTINCT_VEHICLES_SQL),
+    (telemetry.line_on_time_share, telemetry.LINE_ON_TIME_SHARE_SQL),
+    (telemetry.feed_lateness, telemetry.FEED_LATENESS_SQL),
     (census.census_null_counts, census.CENSUS_NULL_COUNTS_SQL),
     (census.census_numeric_summary, census.CENSUS_NUMERIC_SUMMARY_SQL),
     (census.census_skewness, census.CENSUS_SKEWNESS_SQL),
@@ -83,7 +85,7 @@ def con():
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, con, job, sql):
+def test_matches_expected_sql(spark, con, job, sql):
     assert_same(job(spark, data_dir("sf0.01")), con, sql)
 
 
