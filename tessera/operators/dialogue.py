@@ -214,10 +214,12 @@ def sample_batches(padded: DataFrame, dist: DataFrame, n_batches: int = 100, siz
                         F.get(F.col("decoder_in"), F.col("step")).alias("d"),
                         F.get(F.col("mask"), F.col("step")).alias("k"))
     grouped = cell.groupBy("batch", "bucket", "step").agg(F.sort_array(F.collect_list(F.struct("slot", "e", "d", "k"))).alias("c"))
+    # past a side's length the whole step array is null
     return grouped.select(
         "batch", "bucket", F.col("step").cast("int"),
-        F.transform("c", lambda x: x["e"]).alias("encoder"), F.transform("c", lambda x: x["d"]).alias("decoder"),
-        F.transform("c", lambda x: x["k"]).alias("mask"))
+        F.when(F.col("step") < qs, F.transform("c", lambda x: x["e"])).alias("encoder"),
+        F.when(F.col("step") < as_, F.transform("c", lambda x: x["d"])).alias("decoder"),
+        F.when(F.col("step") < as_, F.transform("c", lambda x: x["k"])).alias("mask"))
 
 
 SEPARATOR = r" \+\+\+\$\+\+\+ "

@@ -50,7 +50,8 @@ def test_bucket_distribution_and_batches(spark, sf001):
     assert shares == sorted(shares) and shares[-1] == pytest.approx(1.0)
     batches = chat.sample_batches(spark, sf001)
     assert batches.select("batch").distinct().count() == 100
-    assert batches.filter(F.size("encoder") != 64).count() == 0
+    assert batches.filter(F.col("encoder").isNotNull() & (F.size("encoder") != 64)).count() == 0
+    assert batches.filter(F.col("decoder").isNull() & F.col("encoder").isNull()).count() == 0
 
 
 def test_route_priorities(spark, sf001):
@@ -98,3 +99,33 @@ def test_naive_bayes_matches_direct_formula(spark):
     sa = math.log(0.5) + 0.6 * math.log(2 / 3) + 0.8 * math.log(1 / 3)
     sb = math.log(0.5) + 0.6 * math.log(1 / 3) + 0.8 * math.log(2 / 3)
     assert r.predicted == ("A" if sa > sb else "B")
+
+
+def test_rule_intents_match_python_regex(spark, sf001):
+    import json
+    import re
+    from tessera.session import read_table
+    rules = read_table(spark, sf001, "intent_rules").orderBy("rule_pos").collect()
+    exprs = []
+    for r in rules:
+        words = json.loads(r.words)
+        for e in ([r.template] if not words else [r.template.replace("{w}", re.escape(w)) for w in words]):
+            exprs.append((r.rule_pos, re.compile(e), r.tag, r.response))
+    msgs = read_table(spark, sf001, "chat_sessions").filter("role = 'HUMAN' AND text IS NOT NULL").collect()
+    got = {r.msg_id: (r.tag, r.response) for r in chat.match_rule_intents(spark, sf001).collect()}
+    for m in msgs:
+        hits = [(p, t, resp) for p, e, t, resp in exprs if e.search(m.text)]
+        want = max(hits)[1:] if hits else ("default", "Please rephrase")
+        assert got[m.msg_id] == want, m.text
+
+
+def test_learned_replies_match_python(spark, sf001):
+    from tessera.operators import intents as it
+    turns = dg.dedup_turns(chat._turns(spark, sf001))
+    fixes = it.corrections(turns).collect()
+    msgs = turns.filter("role = 'HUMAN' AND text IS NOT NULL")
+    got = {r.msg_id: r.learned for r in it.learned_replies(msgs, spark.createDataFrame(fixes)).collect()}
+    for m in msgs.collect():
+        earlier = [f for f in fixes if f.question == m.text and f.sent_at < m.sent_at]
+        want = max(earlier, key=lambda f: (f.sent_at, f.session_id)).answer if earlier else None
+        assert got[m.msg_id] == want
