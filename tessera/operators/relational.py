@@ -26,22 +26,28 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "pos", par
     """Number rows 0, 1, ... in the total order ``order`` (which must be unique per row).
 
     A window without partition keys would pull every row into one task, so rows
-    are range-partitioned on the order, numbered inside each partition, and
-    shifted by the sizes of the partitions before them (a table with one row per
-    partition, broadcast).
+    are range-partitioned on the order and sorted inside each partition; a
+    row's place in its partition comes from ``monotonically_increasing_id``
+    (which counts up within a partition), and each partition is shifted by the
+    sizes of the partitions before it (a table with one row per partition,
+    broadcast).  One shuffle in all.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    within = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    part = F.spark_partition_id().cast("long")
+    base = df.repartitionByRange(n, *order)
+    ranged = (
+        base.sortWithinPartitions(*order)
+        .withColumn("_part", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part, 33))
     )
-    sizes = ranged.groupBy("_part").count()
+    sizes = base.select(part.alias("_part")).groupBy("_part").count()
     offsets = sizes.select(
         "_part",
-        (F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+        F.coalesce(F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
     return (
-        within.join(F.broadcast(offsets), "_part")
+        ranged.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
