@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.common import attach_scalars, to_long
+from tessera.operators.common import attach_scalars, broadcast_if_small, to_long
+from tessera.operators.relational import global_positions
 
 
 def nullify(df: DataFrame, token: str = "?") -> DataFrame:
@@ -67,12 +68,15 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def level_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct values per column with their 0-based index in code point order: ``(column_name, value, code)``.
 
-    Distinct values are found by a distributed aggregate; each column's
-    dictionary is then numbered in one window task, bounded by its cardinality.
+    Distinct values come from a distributed aggregate and are numbered with
+    distributed positions, so even a high-cardinality column is never sorted
+    in one task.
     """
     levels = to_long(df, [], columns, cast="string").filter(F.col("value").isNotNull()).distinct()
-    return levels.withColumn(
-        "code", (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1).cast("int"))
+    numbered = global_positions(levels, ["column_name", "value"], "_g")
+    start = numbered.groupBy("column_name").agg(F.min("_g").alias("_s"))
+    return numbered.join(F.broadcast(start), "column_name").select(
+        "column_name", "value", (F.col("_g") - F.col("_s")).cast("int").alias("code"))
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], dictionary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -94,12 +98,13 @@ def one_hot_long(df: DataFrame, key: str, columns: Sequence[str], dictionary: Da
     """Indicator rows ``(key, column_name, level, indicator)`` for every level of every column.
 
     With ``drop_first`` the first level in code point order is left out, so a
-    row in that level has all indicators 0.  The level table (bounded by the
-    columns' cardinalities) is broadcast to the unpivoted rows.
+    row in that level has all indicators 0.  The level table is broadcast to
+    the unpivoted rows after a row count shows it is small.
     """
     levels = dictionary.filter(F.col("code") > 0) if drop_first else dictionary
     long = to_long(df, [key], columns, cast="string")
-    return long.join(F.broadcast(levels.select("column_name", F.col("value").alias("level"))), "column_name").select(
+    levels = broadcast_if_small(levels.select("column_name", F.col("value").alias("level")))
+    return long.join(levels, "column_name").select(
         key, "column_name", "level", (F.col("value") == F.col("level")).cast("int").alias("indicator"))
 
 

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.common import attach_scalars, to_long
+from tessera.operators.common import attach_scalars, broadcast_if_small, to_long
+from tessera.session import materialize
 
 # Largest network enumerated exactly: the joint table has 2^nodes rows.
 MAX_NETWORK_NODES = 20
@@ -102,5 +103,6 @@ def posteriors(observations: DataFrame, joint: DataFrame, nodes: Sequence[str],
         agree = agree & (F.col(x).isNull() | (F.col(x) == F.col(f"_j_{x}")))
     post = patterns.join(j, agree).groupBy(*evidence).agg(
         (F.sum(F.when(F.col(f"_j_{target}"), F.col("joint")).otherwise(0.0)) / F.sum("joint")).alias("p_true"))
+    post = broadcast_if_small(materialize(post, observations.sparkSession, "evidence_patterns"))
     cond = [observations[x].eqNullSafe(post[x]) for x in evidence]
-    return observations.join(F.broadcast(post), cond).select(id_col, "p_true")
+    return observations.join(post, cond).select(id_col, "p_true")

@@ -73,7 +73,7 @@ def hash_split(df: DataFrame, key: str = "person_id", seed: int = 0, test_fracti
 
 def encoded(clean_df: DataFrame) -> DataFrame:
     """Cleaned rows with each categorical replaced by its code in its column's sorted values."""
-    dictionary = fx.level_dictionary(clean_df, CATEGORICAL)
+    dictionary = materialize(fx.level_dictionary(clean_df, CATEGORICAL), clean_df.sparkSession, "census_levels")
     return fx.label_encode(clean_df, CATEGORICAL, dictionary, keep=["person_id"])
 
 
@@ -126,7 +126,8 @@ def census_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows per person, column and level, the first level of each column dropped."""
     c = cleaned(spark, data_dir)
-    return fx.one_hot_long(c, "person_id", CATEGORICAL, fx.level_dictionary(c, CATEGORICAL))
+    levels = materialize(fx.level_dictionary(c, CATEGORICAL), spark, "census_levels")
+    return fx.one_hot_long(c, "person_id", CATEGORICAL, levels)
 
 
 def census_value_filters(spark: SparkSession, data_dir: str) -> DataFrame:
