@@ -30,12 +30,14 @@ def _node_count(edges: DataFrame) -> int:
     return edges.select("src").distinct().count() + 1
 
 
-def fewest_hops(edges: DataFrame, source: str) -> DataFrame:
+def fewest_hops(edges: DataFrame, source: str, compact_every: int = 4) -> DataFrame:
     """Breadth-first search: ``(node, hops, cost, path)`` for every reachable place.
 
     Among the fewest-edge routes the least total weight wins, then the
     lexicographically smallest path.  Level h+1 is built from level h only;
-    places already reached are removed with an anti join.
+    places already reached are removed with an anti join.  Each level is
+    written once; the set of reached places is rewritten every
+    ``compact_every`` levels, so plans stay a few levels deep.
     """
     spark = edges.sparkSession
     e = materialize(edges.select("src", "dst", "weight"), spark, "hops_edges")
@@ -55,15 +57,19 @@ def fewest_hops(edges: DataFrame, source: str) -> DataFrame:
             break
         if hops > limit:
             raise RuntimeError("breadth-first search did not settle")
-        reached = materialize(reached.unionByName(frontier), spark, "hops_reached")
+        reached = reached.unionByName(frontier)
+        if hops % compact_every == 0:
+            reached = materialize(reached, spark, "hops_reached")
     return reached
 
 
-def cheapest_paths(edges: DataFrame, source: str) -> DataFrame:
+def cheapest_paths(edges: DataFrame, source: str, compact_every: int = 4) -> DataFrame:
     """Least-cost routes (non-negative weights): ``(node, cost, hops, path)`` for every reachable place.
 
     Ties by fewer edges, then the lexicographically smallest path.  Each round
-    relaxes the edges out of the places whose best route just improved.
+    relaxes the edges out of the places whose best route just improved; the
+    improvements are written each round and the table of best routes every
+    ``compact_every`` rounds.
     """
     spark = edges.sparkSession
     e = materialize(edges.select("src", "dst", "weight"), spark, "paths_edges")
@@ -85,6 +91,8 @@ def cheapest_paths(edges: DataFrame, source: str) -> DataFrame:
         rounds += 1
         if rounds > limit:
             raise RuntimeError("least-cost search did not settle")
-        best = materialize(best.join(improved.select("node"), "node", "left_anti").unionByName(improved), spark, "paths_best")
+        best = best.join(improved.select("node"), "node", "left_anti").unionByName(improved)
+        if rounds % compact_every == 0:
+            best = materialize(best, spark, "paths_best")
         frontier = improved
     return best
