@@ -32,7 +32,8 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "pos", par
     sizes of the partitions before it (a table with one row per partition,
     broadcast).  One shuffle in all.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     part = F.spark_partition_id().cast("long")
     base = df.repartitionByRange(n, *order)
     ranged = (

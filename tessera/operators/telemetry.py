@@ -145,7 +145,7 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
              F.col("_first.source_file").alias("first_source_file"), "copies")
 
 
-def line_delay_quartiles(pings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def line_delay_quartiles(pings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate delay quartiles per line from a mergeable quantile sketch, with the exact value count.
 
     ``percentile_approx`` keeps a bounded summary per line and partial summaries
