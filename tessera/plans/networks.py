@@ -91,3 +91,29 @@ k AS (SELECT income_label AS class, count(*) AS nc FROM c GROUP BY 1),
 n AS (SELECT feature, class, value, count(*) AS n FROM l GROUP BY ALL)
 SELECT v.feature, k.class, v.value, coalesce(n.n, 0) AS n, (coalesce(n.n, 0) + 1) / (k.nc + vf.nv) AS p
 FROM v CROSS JOIN k JOIN vf USING (feature) LEFT JOIN n ON n.feature = v.feature AND n.class = k.class AND n.value = v.value"""
+
+_NODES = ["heavy_rain", "roadworks", "gridlock", "late_bus", "missed_link", "complaint"]
+NETWORK_POSTERIORS_SQL = (
+    "WITH c AS (SELECT DISTINCT node, CAST(parents AS VARCHAR[]) AS parents, CAST(given AS BOOLEAN[]) AS given, p_true "
+    "FROM bn_cpt), a AS (SELECT " + ", ".join(f"t{i}.v AS {n}" for i, n in enumerate(_NODES)) + " FROM "
+    + ", ".join(f"(VALUES (true), (false)) t{i}(v)" for i in range(len(_NODES)))
+    + "), m AS (SELECT *, MAP {" + ", ".join(f"'{n}': {n}" for n in _NODES) + "} AS mp FROM a), "
+    "f AS (SELECT " + ", ".join(f"m.{n}" for n in _NODES) + ", CASE WHEN m.mp[c.node] THEN c.p_true ELSE 1 - c.p_true END AS fac "
+    "FROM m JOIN c ON c.given = list_transform(c.parents, lambda p: m.mp[p])), "
+    "j AS (SELECT " + ", ".join(_NODES) + ", product(fac) AS joint FROM f GROUP BY ALL) "
+    "SELECT o.obs_id, sum(CASE WHEN j.heavy_rain THEN j.joint ELSE 0 END) / sum(j.joint) AS p_true "
+    "FROM bn_evidence o JOIN j ON " + " AND ".join(f"(o.{n} IS NULL OR o.{n} = j.{n})" for n in _NODES if n != "heavy_rain")
+    + " GROUP BY o.obs_id"
+)
+
+CATEGORICAL_NB_SQL = CLASS_LIKELIHOODS_SQL.rsplit("SELECT v.feature", 1)[0] + """,
+lk AS (SELECT v.feature, k.class, v.value, (coalesce(n.n, 0) + 1) / (k.nc + vf.nv) AS p
+       FROM v CROSS JOIN k JOIN vf USING (feature)
+       LEFT JOIN n ON n.feature = v.feature AND n.class = k.class AND n.value = v.value),
+pr AS (SELECT class, (nc + 1) / ((SELECT count(*) FROM c) + (SELECT count(*) FROM k)) AS prior FROM k),
+rows AS (""" + " UNION ALL ".join(f"SELECT person_id, '{x}' AS feature, {x} AS value FROM c" for x in CATEGORICAL) + """),
+s AS (SELECT person_id, lk.class, sum(ln(p)) + ln(any_value(prior)) AS score
+      FROM rows JOIN lk USING (feature, value) JOIN pr USING (class) GROUP BY person_id, lk.class)
+SELECT s.person_id, arg_max(s.class, (s.score, -s.class))::INTEGER AS predicted, any_value(c.income_label) AS actual
+FROM s JOIN c USING (person_id) GROUP BY s.person_id
+"""

@@ -44,6 +44,8 @@ CASES = [
     (networks.class_priors, networks.CLASS_PRIORS_SQL),
     (networks.class_likelihoods, networks.CLASS_LIKELIHOODS_SQL),
     (networks.undirected_edges, networks.UNDIRECTED_EDGES_SQL),
+    (networks.network_posteriors, networks.NETWORK_POSTERIORS_SQL),
+    (networks.categorical_nb, networks.CATEGORICAL_NB_SQL),
     (chat.expand_contractions, chat.EXPAND_CONTRACTIONS_SQL),
     (chat.clean_chat_lines, chat.CLEAN_CHAT_LINES_SQL),
     (chat.tokenize_chat_lines, chat.TOKENIZE_CHAT_LINES_SQL),
