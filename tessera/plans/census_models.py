@@ -237,3 +237,37 @@ def census_forest_search(spark: SparkSession, data_dir: str, trees=range(200, 20
     test_f1 = fit_score(folded, test, *best)
     rows = [(t, d, mean[(t, d)], (t, d) == best, test_f1 if (t, d) == best else None) for t, d in settings]
     return spark.createDataFrame(rows, "trees int, depth int, mean_f1 double, best boolean, test_f1 double")
+
+
+# Expected results as DuckDB SQL: the model features, then the 17-nearest-neighbour vote.
+def _features_sql() -> str:
+    from tessera.plans.census import CATEGORICAL, CENSUS_CLEAN_SQL, FEATURES
+    enc = ", ".join(f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" if c in CATEGORICAL else f"{c}::DOUBLE AS {c}"
+                    for c in FEATURES)
+    split = ("CASE WHEN ('0x' || substr(md5('0:' || person_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.3 "
+             "THEN 'test' ELSE 'train' END")
+    stats = ", ".join(f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}" for c in FEATURES)
+    vec = "[" + ", ".join(f"({c} - m_{c}) / s_{c}" for c in FEATURES) + "]"
+    return (f"c AS ({CENSUS_CLEAN_SQL}), e AS (SELECT person_id, income_label AS label, {split} AS split, {enc} FROM c), "
+            f"st AS (SELECT {stats} FROM e WHERE split = 'train'), "
+            f"feat AS (SELECT person_id, label, split, {vec} AS v FROM e, st)")
+
+
+KNN_CLASSIFY_SQL = "WITH " + _features_sql() + """,
+d AS (SELECT q.person_id AS qid, p.person_id AS pid, p.label,
+             sqrt(list_sum(list_transform(range(1, 15), lambda i: (q.v[i] - p.v[i]) * (q.v[i] - p.v[i])))) AS dist
+      FROM feat q, feat p WHERE q.split = 'test' AND p.split = 'train'),
+nb AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY qid ORDER BY dist, pid) <= 17),
+votes AS (SELECT qid, label, count(*) AS n FROM nb GROUP BY 1, 2)
+SELECT qid AS person_id, arg_max(votes.label, (n, -votes.label))::INTEGER AS predicted,
+       any_value(f.label)::INTEGER AS actual
+FROM votes JOIN feat f ON f.person_id = qid GROUP BY qid
+"""
+
+BINARY_METRICS_SQL = "WITH k AS (" + KNN_CLASSIFY_SQL + """),
+c AS (SELECT count(*) FILTER (WHERE predicted = 1 AND actual = 1) AS tp, count(*) FILTER (WHERE predicted = 1 AND actual <> 1) AS fp,
+             count(*) FILTER (WHERE predicted <> 1 AND actual = 1) AS fn, count(*) FILTER (WHERE predicted <> 1 AND actual <> 1) AS tn
+      FROM k),
+r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS pr, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS rc FROM c)
+SELECT tp, fp, fn, tn, CASE WHEN pr + rc = 0 THEN 0 ELSE 2 * pr * rc / (pr + rc) END AS f1, (tp + tn) / (tp + fp + fn + tn) AS accuracy FROM r
+"""

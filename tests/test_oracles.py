@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tessera.plans import building_blocks as blocks
-from tessera.plans import census, chat, dialect, networks, samples, telemetry
+from tessera.plans import census, census_models, chat, dialect, networks, samples, telemetry
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
@@ -41,6 +41,8 @@ CASES = [
     (samples.knn_neighbours, samples.KNN_NEIGHBOURS_SQL),
     (samples.knn_regression, samples.KNN_REGRESSION_SQL),
     (samples.knn_regression_r2, samples.KNN_REGRESSION_R2_SQL),
+    (census_models.knn_classify, census_models.KNN_CLASSIFY_SQL),
+    (census_models.binary_metrics, census_models.BINARY_METRICS_SQL),
     (networks.class_priors, networks.CLASS_PRIORS_SQL),
     (networks.class_likelihoods, networks.CLASS_LIKELIHOODS_SQL),
     (networks.undirected_edges, networks.UNDIRECTED_EDGES_SQL),
