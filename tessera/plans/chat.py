@@ -277,3 +277,34 @@ SELECT session_id, turn, sent_at, q AS question,
        regexp_replace(substr(text, length('That’s wrong. You should have said') + 1), '^\\s+|\\s+$', '', 'g') AS answer
 FROM h WHERE starts_with(text, 'That’s wrong. You should have said') AND qt IS NOT NULL
 """
+
+_TOK = ("list_transform(regexp_extract_all(lower(regexp_replace({x}, '</?u>|\\[|\\]', '', 'g')), "
+        "'[!?\">''-<]|[^\\s!?\">''-<]+'), lambda x: CASE WHEN regexp_full_match(x, '[0-9]') THEN '#' ELSE x END)")
+_PREP = f"""WITH pairs AS ({ALTERNATING_PAIRS_SQL}),
+n AS (SELECT count(*) AS n FROM pairs),
+sp AS (SELECT p.*, CASE WHEN row_number() OVER (ORDER BY ('0x' || substr(md5('0:' || q_line_no::VARCHAR), 1, 8))::BIGINT, q_line_no)
+                            <= least(2500, n.n // 2) THEN 'test' ELSE 'train' END AS split FROM pairs p, n),
+tk AS (SELECT q_line_no, split, 'question' AS side, q_line_no AS line_no, {_TOK.format(x='question')} AS toks FROM sp
+       UNION ALL SELECT q_line_no, split, 'answer', a_line_no, {_TOK.format(x='answer')} FROM sp),
+t AS (SELECT q_line_no, split, side, line_no, generate_subscripts(toks, 1) - 1 AS pos, unnest(toks) AS token FROM tk),
+cnt AS (SELECT side, token, count(*) AS freq, min(line_no * 100000 + pos) AS first FROM t WHERE split = 'train'
+        GROUP BY 1, 2 HAVING count(*) >= 2),
+vocab AS (SELECT side, token, (row_number() OVER (PARTITION BY side ORDER BY freq DESC, first) + 3)::INTEGER AS token_id, freq
+          FROM cnt
+          UNION ALL SELECT s.side, r.token, r.token_id, NULL FROM (VALUES ('question'), ('answer')) s(side),
+                    (VALUES ('<pad>', 0), ('<unk>', 1), ('<s>', 2), ('</s>', 3)) r(token, token_id)),
+ids AS (SELECT t.q_line_no, t.side, list(coalesce(v.token_id, 1) ORDER BY t.pos) AS ids
+        FROM t LEFT JOIN vocab v ON v.side = t.side AND v.token = t.token GROUP BY 1, 2),
+seqs AS (SELECT sp.q_line_no, sp.split, coalesce(q.ids, []::INTEGER[]) AS question_ids,
+                list_concat([2], coalesce(a.ids, []::INTEGER[]), [3]) AS answer_ids
+         FROM sp LEFT JOIN ids q ON q.q_line_no = sp.q_line_no AND q.side = 'question'
+                 LEFT JOIN ids a ON a.q_line_no = sp.q_line_no AND a.side = 'answer')"""
+
+BUILD_VOCABULARY_SQL = _PREP + " SELECT side, token, token_id, freq FROM vocab"
+ENCODE_SEQUENCES_SQL = _PREP + " SELECT q_line_no, split, question_ids, answer_ids FROM seqs"
+ASSIGN_BUCKETS_SQL = _PREP + """, b AS (SELECT q_line_no, split, CASE
+    WHEN len(question_ids) <= 19 AND len(answer_ids) <= 19 THEN 0 WHEN len(question_ids) <= 28 AND len(answer_ids) <= 28 THEN 1
+    WHEN len(question_ids) <= 33 AND len(answer_ids) <= 33 THEN 2 WHEN len(question_ids) <= 40 AND len(answer_ids) <= 43 THEN 3
+    WHEN len(question_ids) <= 50 AND len(answer_ids) <= 53 THEN 4 WHEN len(question_ids) <= 60 AND len(answer_ids) <= 63 THEN 5
+    WHEN len(question_ids) <= 32 AND len(answer_ids) <= 285 THEN 6 END AS bucket FROM seqs)
+SELECT q_line_no, split, bucket::INTEGER AS bucket FROM b WHERE bucket IS NOT NULL"""

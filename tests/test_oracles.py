@@ -52,6 +52,9 @@ CASES = [
     (chat.clean_chat_lines, chat.CLEAN_CHAT_LINES_SQL),
     (chat.tokenize_chat_lines, chat.TOKENIZE_CHAT_LINES_SQL),
     (chat.alternating_pairs, chat.ALTERNATING_PAIRS_SQL),
+    (chat.build_vocabulary, chat.BUILD_VOCABULARY_SQL),
+    (chat.encode_sequences, chat.ENCODE_SEQUENCES_SQL),
+    (chat.assign_buckets, chat.ASSIGN_BUCKETS_SQL),
     (chat.movie_dialogue_pairs, chat.MOVIE_DIALOGUE_PAIRS_SQL),
     (chat.adjacent_turn_pairs, chat.ADJACENT_TURN_PAIRS_SQL),
     (chat.chat_transcripts, chat.CHAT_TRANSCRIPTS_SQL),
