@@ -212,3 +212,31 @@ s AS (SELECT p.post_id, coalesce(list(v.token_id ORDER BY t.pos) FILTER (WHERE v
 SELECT post_id, CASE WHEN len(ids) >= 250 THEN ids[len(ids) - 249:] ELSE list_concat(list_transform(range(250 - len(ids)), lambda x: 0), ids) END AS ids
 FROM s
 """
+
+MULTINOMIAL_NB_TEXT_SQL = "WITH wt AS (" + WORD_TFIDF_SQL + f"""),
+lab AS (SELECT post_id, dialect, {_SPLIT} AS split FROM dialect_posts),
+tr AS (SELECT wt.*, lab.dialect FROM wt JOIN lab USING (post_id) WHERE split = 'train'),
+sct AS (SELECT dialect, term, sum(weight) AS s FROM tr GROUP BY 1, 2),
+v AS (SELECT count(DISTINCT term) AS v FROM tr),
+cls AS (SELECT dialect, count(*) AS nc FROM lab WHERE split = 'train' GROUP BY 1),
+sc AS (SELECT cls.dialect, ln(nc / (SELECT sum(nc) FROM cls)) AS prior, ln(coalesce(sum(sct.s), 0) + v.v) AS den
+       FROM cls LEFT JOIN sct USING (dialect), v GROUP BY cls.dialect, nc, v.v),
+te AS (SELECT lab.post_id, lab.dialect AS actual FROM lab WHERE split = 'test'),
+tw AS (SELECT wt.* FROM wt JOIN te USING (post_id)),
+wsum AS (SELECT te.post_id, coalesce(sum(tw.weight), 0) AS w FROM te LEFT JOIN tw USING (post_id) GROUP BY 1),
+seen AS (SELECT tw.post_id, sct.dialect, sum(tw.weight * ln(sct.s + 1)) AS num FROM tw JOIN sct USING (term) GROUP BY 1, 2),
+score AS (SELECT te.post_id, te.actual, sc.dialect, sc.prior + coalesce(seen.num, 0) - wsum.w * sc.den AS score
+          FROM te JOIN wsum USING (post_id) CROSS JOIN sc LEFT JOIN seen ON seen.post_id = te.post_id AND seen.dialect = sc.dialect)
+SELECT post_id, arg_max(dialect, (score, -rank)) AS predicted, any_value(actual) AS actual
+FROM (SELECT *, dense_rank() OVER (ORDER BY dialect) AS rank FROM score) GROUP BY post_id
+"""
+
+MACRO_METRICS_SQL = "WITH p AS (" + MULTINOMIAL_NB_TEXT_SQL + """),
+labels AS (SELECT actual AS l FROM p UNION SELECT predicted FROM p),
+per AS (SELECT l, count(*) FILTER (WHERE actual = l AND predicted = l) AS tp, count(*) FILTER (WHERE predicted = l) AS np,
+               count(*) FILTER (WHERE actual = l) AS na FROM labels, p GROUP BY l),
+m AS (SELECT *, CASE WHEN np = 0 THEN 0 ELSE tp / np END AS pr, CASE WHEN na = 0 THEN 0 ELSE tp / na END AS rc FROM per)
+SELECT 100 * (SELECT count(*) FILTER (WHERE actual = predicted) / count(*) FROM p) AS accuracy, 100 * avg(pr) AS precision,
+       100 * avg(rc) AS recall, 100 * avg(CASE WHEN pr + rc = 0 THEN 0 ELSE 2 * pr * rc / (pr + rc) END) AS f1
+FROM m
+"""

@@ -68,6 +68,8 @@ CASES = [
     (dialect.char_tfidf, dialect.CHAR_TFIDF_SQL),
     (dialect.top_vocabulary, dialect.TOP_VOCABULARY_SQL),
     (dialect.fixed_length_sequences, dialect.FIXED_LENGTH_SEQUENCES_SQL),
+    (dialect.multinomial_nb_text, dialect.MULTINOMIAL_NB_TEXT_SQL),
+    (dialect.macro_metrics, dialect.MACRO_METRICS_SQL),
     (blocks.project, blocks.PROJECT_SQL),
     (blocks.select_pings, blocks.SELECT_PINGS_SQL),
     (blocks.weekdays_only, blocks.WEEKDAYS_ONLY_SQL),
