@@ -271,3 +271,31 @@ c AS (SELECT count(*) FILTER (WHERE predicted = 1 AND actual = 1) AS tp, count(*
 r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS pr, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS rc FROM c)
 SELECT tp, fp, fn, tn, CASE WHEN pr + rc = 0 THEN 0 ELSE 2 * pr * rc / (pr + rc) END AS f1, (tp + tn) / (tp + fp + fn + tn) AS accuracy FROM r
 """
+
+
+def _near_miss_sql(version: int) -> str:
+    dist = "sqrt(list_sum(list_transform(range(1, 15), lambda i: (a.v[i] - b.v[i]) * (a.v[i] - b.v[i]))))"
+    head = ("WITH " + _features_sql() + ", tr AS (SELECT * FROM feat WHERE split = 'train'), "
+            "mi AS (SELECT * FROM tr WHERE label = 1), ma AS (SELECT * FROM tr WHERE label = 0), "
+            "nmin AS (SELECT count(*) AS n FROM mi)")
+    if version == 3:
+        head += (f", sd AS (SELECT b.person_id AS pid, a.person_id AS mid, {dist} AS d FROM mi a, ma b), "
+                 "short AS (SELECT DISTINCT pid AS person_id FROM sd "
+                 "QUALIFY row_number() OVER (PARTITION BY mid ORDER BY d, pid) <= 3), "
+                 "cand AS (SELECT ma.* FROM ma JOIN short USING (person_id))")
+    else:
+        head += ", cand AS (SELECT * FROM ma)"
+    order = "d DESC, mid" if version == 2 else "d, mid"
+    keep = "score DESC, person_id" if version == 3 else "score, person_id"
+    return head + f""",
+dd AS (SELECT b.person_id, a.person_id AS mid, {dist} AS d FROM cand b, mi a),
+k AS (SELECT * FROM dd QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY {order}) <= 3),
+sc AS (SELECT person_id, avg(d) AS score FROM k GROUP BY 1),
+kept AS (SELECT person_id FROM sc QUALIFY row_number() OVER (ORDER BY {keep}) <= (SELECT n FROM nmin))
+SELECT person_id, label::INTEGER AS label FROM mi UNION ALL SELECT person_id, 0 FROM kept
+"""
+
+
+NEAR_MISS_1_SQL = _near_miss_sql(1)
+NEAR_MISS_2_SQL = _near_miss_sql(2)
+NEAR_MISS_3_SQL = _near_miss_sql(3)
