@@ -308,3 +308,32 @@ ASSIGN_BUCKETS_SQL = _PREP + """, b AS (SELECT q_line_no, split, CASE
     WHEN len(question_ids) <= 50 AND len(answer_ids) <= 53 THEN 4 WHEN len(question_ids) <= 60 AND len(answer_ids) <= 63 THEN 5
     WHEN len(question_ids) <= 32 AND len(answer_ids) <= 285 THEN 6 END AS bucket FROM seqs)
 SELECT q_line_no, split, bucket::INTEGER AS bucket FROM b WHERE bucket IS NOT NULL"""
+
+_BUCKETED = ASSIGN_BUCKETS_SQL.rsplit("SELECT q_line_no, split, bucket::INTEGER", 1)[0]
+
+BUCKET_DISTRIBUTION_SQL = _BUCKETED + """,
+c AS (SELECT r.bucket, count(b.q_line_no) AS n FROM range(0, 7) r(bucket)
+      LEFT JOIN b ON b.bucket = r.bucket AND b.split = 'train' GROUP BY 1)
+SELECT bucket::INTEGER AS bucket, n,
+       CASE WHEN sum(n) OVER () = 0 THEN NULL ELSE sum(n) OVER (ORDER BY bucket) / sum(n) OVER () END AS cum_share
+FROM c
+"""
+
+PAD_AND_MASK_SQL = _BUCKETED + """,
+sz AS (SELECT * FROM (VALUES (0, 19, 19), (1, 28, 28), (2, 33, 33), (3, 40, 43), (4, 50, 53), (5, 60, 63), (6, 32, 285)) s(bucket, qs, asz)),
+p AS (SELECT b.q_line_no, b.bucket, list_reverse(list_concat(s.question_ids, list_transform(range(sz.qs - len(s.question_ids)), lambda x: 0))) AS encoder_in,
+             list_concat(s.answer_ids, list_transform(range(sz.asz - len(s.answer_ids)), lambda x: 0)) AS decoder_in, sz.asz
+      FROM b JOIN seqs s USING (q_line_no) JOIN sz ON sz.bucket = b.bucket WHERE b.bucket IS NOT NULL)
+SELECT q_line_no, bucket::INTEGER AS bucket, encoder_in, decoder_in,
+       list_transform(range(asz), lambda i: CASE WHEN i = asz - 1 OR decoder_in[i + 2] = 0 THEN 0 ELSE 1 END) AS mask
+FROM p
+"""
+
+DECODE_SEQUENCES_SQL = _PREP + """,
+cut AS (SELECT q_line_no, CASE WHEN answer_ids[1] = 2 THEN answer_ids[2:] ELSE answer_ids END AS body FROM seqs),
+cut2 AS (SELECT q_line_no, CASE WHEN list_position(body, 3) > 0 THEN body[:list_position(body, 3) - 1] ELSE body END AS ids FROM cut),
+ex AS (SELECT q_line_no, generate_subscripts(ids, 1) AS pos, unnest(ids) AS id FROM cut2)
+SELECT c.q_line_no, coalesce(string_agg(v.token, ' ' ORDER BY ex.pos), '') AS text
+FROM cut2 c LEFT JOIN ex ON ex.q_line_no = c.q_line_no
+LEFT JOIN vocab v ON v.side = 'answer' AND v.token_id = ex.id GROUP BY c.q_line_no
+"""

@@ -58,6 +58,9 @@ CASES = [
     (chat.build_vocabulary, chat.BUILD_VOCABULARY_SQL),
     (chat.encode_sequences, chat.ENCODE_SEQUENCES_SQL),
     (chat.assign_buckets, chat.ASSIGN_BUCKETS_SQL),
+    (chat.bucket_distribution, chat.BUCKET_DISTRIBUTION_SQL),
+    (chat.pad_and_mask, chat.PAD_AND_MASK_SQL),
+    (chat.decode_sequences, chat.DECODE_SEQUENCES_SQL),
     (chat.movie_dialogue_pairs, chat.MOVIE_DIALOGUE_PAIRS_SQL),
     (chat.adjacent_turn_pairs, chat.ADJACENT_TURN_PAIRS_SQL),
     (chat.chat_transcripts, chat.CHAT_TRANSCRIPTS_SQL),
