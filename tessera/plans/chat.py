@@ -337,3 +337,21 @@ SELECT c.q_line_no, coalesce(string_agg(v.token, ' ' ORDER BY ex.pos), '') AS te
 FROM cut2 c LEFT JOIN ex ON ex.q_line_no = c.q_line_no
 LEFT JOIN vocab v ON v.side = 'answer' AND v.token_id = ex.id GROUP BY c.q_line_no
 """
+
+CHAT_CORPUS_PREPARE_SQL = _PREP + """
+SELECT sp.q_line_no, sp.split, sp.question, sp.answer, seqs.question_ids, seqs.answer_ids FROM sp JOIN seqs USING (q_line_no)
+"""
+
+_RULES = r"""rx AS (SELECT rule_pos, tag, response,
+             CASE WHEN w IS NULL THEN template
+                  ELSE replace(template, '{w}', regexp_replace(w, '([\\^$.|?*+()\[\]{}])', '\\\1', 'g')) END AS expr
+      FROM (SELECT *, unnest(CASE WHEN len(CAST(words AS VARCHAR[])) = 0 THEN [NULL] ELSE CAST(words AS VARCHAR[]) END) AS w
+            FROM intent_rules))"""
+
+MATCH_RULE_INTENTS_SQL = "WITH " + _RULES + """,
+m AS (SELECT msg_id, text FROM chat_sessions WHERE role = 'HUMAN' AND text IS NOT NULL),
+h AS (SELECT msg_id, max(struct_pack(rule_pos := rule_pos, tag := tag, response := response)) AS b
+      FROM m JOIN rx ON regexp_matches(m.text, rx.expr) GROUP BY msg_id)
+SELECT m.msg_id, coalesce(h.b.tag, 'default') AS tag, coalesce(h.b.response, 'Please rephrase') AS response
+FROM m LEFT JOIN h USING (msg_id)
+"""
