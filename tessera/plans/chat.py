@@ -355,3 +355,19 @@ h AS (SELECT msg_id, max(struct_pack(rule_pos := rule_pos, tag := tag, response
 SELECT m.msg_id, coalesce(h.b.tag, 'default') AS tag, coalesce(h.b.response, 'Please rephrase') AS response
 FROM m LEFT JOIN h USING (msg_id)
 """
+
+ROUTE_MESSAGES_SQL = f"""
+WITH fx AS ({EXTRACT_CORRECTIONS_SQL}),
+fxid AS (SELECT d.msg_id, fx.* FROM fx JOIN {_DEDUP} d USING (session_id, turn)),
+m AS (SELECT * FROM {_DEDUP} WHERE role = 'HUMAN' AND text IS NOT NULL),
+le AS (SELECT m.msg_id, arg_max(f.answer, (f.sent_at, f.session_id)) AS learned
+       FROM m JOIN fx f ON f.question = m.text AND f.sent_at < m.sent_at GROUP BY 1),
+ex AS ({MATCH_EXACT_INTENTS_SQL}),
+ru AS ({MATCH_RULE_INTENTS_SQL})
+SELECT m.msg_id,
+       CASE WHEN fxid.msg_id IS NOT NULL THEN 'correction' WHEN le.learned IS NOT NULL THEN 'learned'
+            WHEN ex.response IS NOT NULL THEN 'intent' WHEN ru.tag <> 'default' THEN 'rule' ELSE 'default' END AS source,
+       CASE WHEN fxid.msg_id IS NOT NULL THEN 'Ok.ask me again' WHEN le.learned IS NOT NULL THEN le.learned
+            WHEN ex.response IS NOT NULL THEN ex.response WHEN ru.tag <> 'default' THEN ru.response ELSE 'Please rephrase' END AS reply
+FROM m LEFT JOIN fxid USING (msg_id) LEFT JOIN le USING (msg_id) LEFT JOIN ex USING (msg_id) LEFT JOIN ru USING (msg_id)
+"""
