@@ -253,3 +253,15 @@ CENSUS_ONE_HOT_SQL = "WITH c AS (" + CENSUS_CLEAN_SQL + "), l AS (" + " UNION AL
 ) + """), lv AS (SELECT column_name, value AS level FROM (
     SELECT DISTINCT column_name, value, dense_rank() OVER (PARTITION BY column_name ORDER BY value) AS r FROM l) WHERE r > 1)
 SELECT person_id, l.column_name, level, (value = level)::INTEGER AS indicator FROM l JOIN lv USING (column_name)"""
+
+_CHI_FEATS = ", ".join(
+    [f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN {c} - min({c}) OVER () "
+     f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}" for c in NUMERIC]
+    + [f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" for c in CATEGORICAL])
+CHI2_SELECT_SQL = "WITH c AS (" + CENSUS_CLEAN_SQL + f"), e AS (SELECT income_label, {_CHI_FEATS} FROM c), l AS (" + " UNION ALL ".join(
+    f"SELECT '{x}' AS feature, income_label, {x}::DOUBLE AS v FROM e" for x in NUMERIC + CATEGORICAL
+) + """), per AS (SELECT feature, income_label, sum(v) AS o, count(*) AS nc FROM l GROUP BY 1, 2),
+tot AS (SELECT feature, sum(o) AS t, sum(nc) AS n FROM per GROUP BY 1),
+sc AS (SELECT feature, sum(CASE WHEN t * nc / n > 0 THEN (o - t * nc / n) ^ 2 / (t * nc / n) ELSE 0 END) AS chi2
+       FROM per JOIN tot USING (feature) GROUP BY 1)
+SELECT feature, chi2, row_number() OVER (ORDER BY chi2 DESC, feature) <= 1 AS selected FROM sc"""

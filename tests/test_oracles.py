@@ -33,6 +33,7 @@ CASES = [
     (census.census_hash_split, census.CENSUS_HASH_SPLIT_SQL),
     (census.recode, census.RECODE_SQL),
     (census.value_distribution, census.VALUE_DISTRIBUTION_SQL),
+    (census.chi2_select, census.CHI2_SELECT_SQL),
     (samples.standard_scale, samples.STANDARD_SCALE_SQL),
     (samples.minmax_scale, samples.MINMAX_SCALE_SQL),
     (samples.maxabs_scale, samples.MAXABS_SCALE_SQL),
