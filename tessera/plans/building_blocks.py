@@ -190,3 +190,26 @@ SELECT sample_id, CAST(trunc(target) AS INTEGER) AS target_int,
        CASE WHEN x0 = 0 THEN NULL ELSE 1 / x0 END AS inv_x0
 FROM samples
 """
+
+DATE_FUNCTIONS_SQL = """
+SELECT ts, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, strftime(ts AT TIME ZONE 'UTC', '%d') AS day,
+       strftime(ts AT TIME ZONE 'UTC', '%H') AS hour, (isodow(ts AT TIME ZONE 'UTC') - 1)::INTEGER AS weekday,
+       dayname(ts AT TIME ZONE 'UTC') AS weekday_name, ts + INTERVAL 30 SECOND AS plus_30s,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS text
+FROM pings
+"""
+STRING_FUNCTIONS_SQL = """
+SELECT pattern_id, substr(pattern_id, 1, 3) AS line_part, substr(pattern_id, 4, 1) AS direction, lower(pattern_id) AS lower,
+       trim(pattern_id) AS trimmed, regexp_replace(pattern_id, '[0-9]', '#', 'g') AS masked,
+       regexp_matches(pattern_id, '^[0-9]{3}[AB]') AS well_formed, translate(pattern_id, 'AB', 'ab') AS translated,
+       concat_ws('-', substr(pattern_id, 1, 3), substr(pattern_id, 5, 4)) AS joined,
+       string_split_regex(pattern_id, '[AB]')[1] AS before_letter
+FROM (SELECT DISTINCT pattern_id FROM pings WHERE pattern_id IS NOT NULL)
+"""
+ARRAY_FUNCTIONS_SQL = """
+SELECT line_no, len(w)::INTEGER AS n_words, list_sort(w) AS sorted,
+       list_filter(w, lambda x, i: list_position(w, x) = i) AS distinct, list_reverse(w) AS reversed,
+       list_concat(w, list_transform(range(greatest(25 - len(w), 0)), lambda x: '<pad>'))[1:25] AS padded,
+       {'first': w[1], 'second': w[2]} AS head
+FROM (SELECT line_no, string_split(lower(text), ' ') AS w FROM corpus_lines WHERE file = 'chat')
+"""

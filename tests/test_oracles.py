@@ -95,6 +95,9 @@ CASES = [
     (blocks.sorted_head, blocks.SORTED_HEAD_SQL),
     (blocks.dedup_keep_first, blocks.DEDUP_KEEP_FIRST_SQL),
     (blocks.math_functions, blocks.MATH_FUNCTIONS_SQL),
+    (blocks.date_functions, blocks.DATE_FUNCTIONS_SQL),
+    (blocks.string_functions, blocks.STRING_FUNCTIONS_SQL),
+    (blocks.array_functions, blocks.ARRAY_FUNCTIONS_SQL),
 ]
 
 
