@@ -299,3 +299,20 @@ SELECT person_id, label::INTEGER AS label FROM mi UNION ALL SELECT person_id, 0
 NEAR_MISS_1_SQL = _near_miss_sql(1)
 NEAR_MISS_2_SQL = _near_miss_sql(2)
 NEAR_MISS_3_SQL = _near_miss_sql(3)
+
+GAUSSIAN_NB_CLASSIFY_SQL = "WITH " + _features_sql() + """,
+tr AS (SELECT * FROM feat WHERE split = 'train'),
+tl AS (SELECT label, i, v[i] AS x FROM tr, range(1, 15) r(i)),
+eps AS (SELECT 1e-9 * max(vp) AS e FROM (SELECT i, var_pop(x) AS vp FROM tl GROUP BY i)),
+gs AS (SELECT label, i, avg(x) AS m, var_pop(x) + (SELECT e FROM eps) AS vr FROM tl GROUP BY label, i),
+pri AS (SELECT label, ln(count(*) / (SELECT count(*) FROM tr)) AS lp FROM tr GROUP BY label),
+te AS (SELECT person_id, label AS actual, i, v[i] AS x FROM feat, range(1, 15) r(i) WHERE split = 'test'),
+sc AS (SELECT te.person_id, any_value(te.actual) AS actual, gs.label,
+              any_value(pri.lp) + sum(-0.5 * ln(2 * pi() * gs.vr) - (te.x - gs.m) ^ 2 / (2 * gs.vr)) AS s
+       FROM te JOIN gs USING (i) JOIN pri ON pri.label = gs.label GROUP BY te.person_id, gs.label),
+w AS (SELECT person_id, any_value(actual) AS actual, max(s) FILTER (WHERE label = 0) AS s0, max(s) FILTER (WHERE label = 1) AS s1
+      FROM sc GROUP BY person_id)
+SELECT person_id, (CASE WHEN s1 > s0 THEN 1 ELSE 0 END)::INTEGER AS predicted, actual::INTEGER AS actual,
+       1 / (1 + exp(s0 - s1)) AS p1
+FROM w
+"""

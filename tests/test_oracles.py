@@ -45,6 +45,7 @@ CASES = [
     (census_models.knn_classify, census_models.KNN_CLASSIFY_SQL),
     (census_models.binary_metrics, census_models.BINARY_METRICS_SQL),
     (census_models.near_miss_1, census_models.NEAR_MISS_1_SQL),
+    (census_models.gaussian_nb_classify, census_models.GAUSSIAN_NB_CLASSIFY_SQL),
     (census_models.near_miss_2, census_models.NEAR_MISS_2_SQL),
     (census_models.near_miss_3, census_models.NEAR_MISS_3_SQL),
     (networks.class_priors, networks.CLASS_PRIORS_SQL),
