@@ -42,6 +42,7 @@ CASES = [
     (samples.knn_neighbours, samples.KNN_NEIGHBOURS_SQL),
     (samples.knn_regression, samples.KNN_REGRESSION_SQL),
     (samples.knn_regression_r2, samples.KNN_REGRESSION_R2_SQL),
+    (samples.knn_prep_sweep, samples.KNN_PREP_SWEEP_SQL),
     (census_models.knn_classify, census_models.KNN_CLASSIFY_SQL),
     (census_models.binary_metrics, census_models.BINARY_METRICS_SQL),
     (census_models.near_miss_1, census_models.NEAR_MISS_1_SQL),
