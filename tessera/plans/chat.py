@@ -371,3 +371,29 @@ SELECT m.msg_id,
             WHEN ex.response IS NOT NULL THEN ex.response WHEN ru.tag <> 'default' THEN ru.response ELSE 'Please rephrase' END AS reply
 FROM m LEFT JOIN fxid USING (msg_id) LEFT JOIN le USING (msg_id) LEFT JOIN ex USING (msg_id) LEFT JOIN ru USING (msg_id)
 """
+
+_DRAW = "('0x' || substr(md5({x}), 1, 8))::BIGINT / 4294967296.0"
+SAMPLE_BATCHES_SQL = _BUCKETED + """,
+sz AS (SELECT * FROM (VALUES (0, 19, 19), (1, 28, 28), (2, 33, 33), (3, 40, 43), (4, 50, 53), (5, 60, 63), (6, 32, 285)) s(bucket, qs, asz)),
+pd AS (SELECT b.q_line_no, b.bucket, sz.qs, sz.asz,
+              list_reverse(list_concat(s.question_ids, list_transform(range(sz.qs - len(s.question_ids)), lambda x: 0))) AS encoder_in,
+              list_concat(s.answer_ids, list_transform(range(sz.asz - len(s.answer_ids)), lambda x: 0)) AS decoder_in
+       FROM b JOIN seqs s USING (q_line_no) JOIN sz ON sz.bucket = b.bucket WHERE b.bucket IS NOT NULL AND b.split = 'train'),
+pm AS (SELECT *, list_transform(range(asz), lambda i: CASE WHEN i = asz - 1 OR decoder_in[i + 2] = 0 THEN 0 ELSE 1 END) AS mask,
+              row_number() OVER (PARTITION BY bucket ORDER BY q_line_no) - 1 AS row, count(*) OVER (PARTITION BY bucket) AS m FROM pd),
+c AS (SELECT bucket, count(*) AS n FROM pd GROUP BY 1),
+dist AS (SELECT bucket, sum(n) OVER (ORDER BY bucket) / sum(n) OVER () AS cum_share FROM c),
+bt AS (SELECT b AS batch, """ + _DRAW.format(x="'0:b' || b::VARCHAR") + """ AS d FROM range(0, 100) t(b)),
+pick AS (SELECT batch, min(dist.bucket) AS bucket FROM bt JOIN dist ON dist.cum_share > bt.d GROUP BY batch),
+sl AS (SELECT pick.batch, pick.bucket, j AS slot,
+              floor(""" + _DRAW.format(x="'0:' || pick.batch::VARCHAR || ':' || j::VARCHAR") + """ * mm.m)::BIGINT AS row
+       FROM pick, range(0, 64) s(j), (SELECT DISTINCT bucket, m FROM pm) mm WHERE mm.bucket = pick.bucket),
+f AS (SELECT sl.batch, sl.bucket, sl.slot, pm.encoder_in, pm.decoder_in, pm.mask, pm.qs, pm.asz
+      FROM sl JOIN pm ON pm.bucket = sl.bucket AND pm.row = sl.row),
+st AS (SELECT *, unnest(range(greatest(qs, asz))) AS step FROM f)
+SELECT batch::INTEGER AS batch, bucket::INTEGER AS bucket, step::INTEGER AS step,
+       CASE WHEN step < any_value(qs) THEN list(encoder_in[step + 1] ORDER BY slot) END AS encoder,
+       CASE WHEN step < any_value(asz) THEN list(decoder_in[step + 1] ORDER BY slot) END AS decoder,
+       CASE WHEN step < any_value(asz) THEN list(mask[step + 1] ORDER BY slot) END AS mask
+FROM st GROUP BY batch, bucket, step
+"""

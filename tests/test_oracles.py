@@ -67,6 +67,7 @@ CASES = [
     (chat.chat_corpus_prepare, chat.CHAT_CORPUS_PREPARE_SQL),
     (chat.match_rule_intents, chat.MATCH_RULE_INTENTS_SQL),
     (chat.route_messages, chat.ROUTE_MESSAGES_SQL),
+    (chat.sample_batches, chat.SAMPLE_BATCHES_SQL),
     (chat.movie_dialogue_pairs, chat.MOVIE_DIALOGUE_PAIRS_SQL),
     (chat.adjacent_turn_pairs, chat.ADJACENT_TURN_PAIRS_SQL),
     (chat.chat_transcripts, chat.CHAT_TRANSCRIPTS_SQL),
