@@ -130,3 +130,36 @@ def test_ridge_and_lda_match_numpy(spark, census_split):
     want_pred = (score[1] > score[0]).astype(int)
     got_pred = np.array([r.predicted for r in md.lda_classify(train, test).orderBy("person_id").collect()])
     assert (want_pred == got_pred).mean() > 0.99
+
+
+def test_kmeans_fit_job_matches_numpy(spark, sf001):
+    """The k-means job on the sample table: md5-ordered distinct seeds, 10 moves, a final assignment."""
+    import hashlib
+    from tessera.session import read_table
+    rows = read_table(spark, sf001, "samples").collect()
+    xs = [f"x{i}" for i in range(12)]
+
+    def draw(i):
+        return int(hashlib.md5(f"0:{i}".encode()).hexdigest()[:8], 16)
+
+    ordered = sorted(rows, key=lambda r: (draw(r.sample_id), r.sample_id))
+    seeds = []
+    for r in ordered:
+        v = tuple(float(r[x]) for x in xs)
+        if v not in seeds:
+            seeds.append(v)
+        if len(seeds) == 3:
+            break
+    X = np.array([[float(r[x]) for x in xs] for r in rows])
+    c = np.array(seeds)
+    for _ in range(10):
+        a = np.argmin(((X[:, None, :] - c[None]) ** 2).sum(2), axis=1)
+        for j in range(3):
+            if (a == j).any():
+                c[j] = X[a == j].mean(axis=0)
+    a = np.argmin(((X[:, None, :] - c[None]) ** 2).sum(2), axis=1)
+    got = sorted(samples.kmeans_fit(spark, sf001).collect(), key=lambda r: r.cluster)
+    for j, r in enumerate(got):
+        assert np.allclose([r[x] for x in xs], c[j], rtol=1e-9, atol=1e-9)
+        assert r.size == int((a == j).sum())
+        assert r.distortion == pytest.approx(((X - c[a]) ** 2).sum(1).mean(), rel=1e-9)
