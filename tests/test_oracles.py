@@ -138,3 +138,14 @@ def test_delay_quartiles_within_rank_bound(spark, con):
         for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             below, upto = bisect.bisect_left(xs, q), bisect.bisect_right(xs, q)
             assert upto > below and below - 0.01 * n <= p * n <= upto + 0.01 * n
+
+
+@pytest.mark.parametrize("job,sql", CASES[:9], ids=[f.__name__ for f, _ in CASES[:9]])
+def test_calendar_parts_ignore_session_zone(spark, con, job, sql):
+    """Hours, days and weekdays are UTC whatever the session time zone is."""
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, data_dir("sf0.01")), con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
