@@ -79,33 +79,48 @@ def hash_split(docs: DataFrame, key: str, test_fraction: float = 0.1, seed: int
     return docs.withColumn("split", F.when(d < test_fraction, "test").otherwise("train"))
 
 
-def word_ngrams(text, n_min: int = 1, n_max: int = 3):
-    """All n-grams (n_min..n_max) of word tokens, each joined by one space."""
-    toks = F.regexp_extract_all(text, F.lit(WORD_TOKEN), 0)
+def word_tokens(text):
+    """Runs of word characters, and every other non-space character as a token of its own."""
+    return F.regexp_extract_all(text, F.lit(WORD_TOKEN), 0)
+
+
+def word_ngrams(toks, n_min: int = 1, n_max: int = 3):
+    """All n-grams (n_min..n_max) of a token array, each joined by one space."""
 
     def gram(n):
         return lambda i: F.array_join(F.slice(toks, i + 1, n), " ")
 
-    grams = [F.transform(F.sequence(F.lit(0), F.size(toks) - n), gram(n)) for n in range(n_min, n_max + 1)]
-    return F.filter(F.flatten(F.array(*[F.when(F.size(toks) >= n, g).otherwise(F.array().cast("array<string>"))
-                                        for n, g in zip(range(n_min, n_max + 1), grams)])), lambda x: x.isNotNull())
+    empty = F.array().cast("array<string>")
+    return F.flatten(F.array(*[F.when(F.size(toks) >= n, F.transform(F.sequence(F.lit(0), F.size(toks) - n), gram(n)))
+                               .otherwise(empty) for n in range(n_min, n_max + 1)]))
+
 
+def collapse_space(text):
+    """Runs of white space replaced by one space."""
+    return F.regexp_replace(text, WS, " ")
 
-def char_ngrams(text, n_min: int = 2, n_max: int = 5):
-    """All substrings of n_min..n_max characters of the white-space-collapsed text."""
-    t = F.regexp_replace(text, WS, " ")
+
+def char_ngrams(t, n_min: int = 2, n_max: int = 5):
+    """All substrings of n_min..n_max characters (code points) of a text."""
 
     def sub(n):
         return lambda i: F.substring(t, i, n)
 
-    parts = [F.transform(F.sequence(F.lit(1), F.length(t) - n + 1), sub(n)) for n in range(n_min, n_max + 1)]
-    return F.flatten(F.array(*[F.when(F.length(t) >= n, p).otherwise(F.array().cast("array<string>"))
-                               for n, p in zip(range(n_min, n_max + 1), parts)]))
+    empty = F.array().cast("array<string>")
+    return F.flatten(F.array(*[F.when(F.length(t) >= n, F.transform(F.sequence(F.lit(1), F.length(t) - n + 1), sub(n)))
+                               .otherwise(empty) for n in range(n_min, n_max + 1)]))
+
 
+def term_counts(docs: DataFrame, key: str, terms, source) -> DataFrame:
+    """``(key, term, count)``: ``terms(source)`` exploded and counted per document.
 
-def term_counts(docs: DataFrame, key: str, terms) -> DataFrame:
-    """``(key, term, count)``: terms exploded and counted per document."""
-    return spread(docs, key).select(key, F.explode(terms).alias("term")).groupBy(key, "term").agg(F.count("*").alias("count"))
+    ``source`` (tokens or a normalised text) is projected once before the
+    n-gram expansion reads it many times, and small inputs are spread over all
+    cores first.
+    """
+    src = spread(docs, key).select(key, source.alias("_src"))
+    return src.select(key, F.explode(terms(F.col("_src"))).alias("term")).groupBy(key, "term").agg(
+        F.count("*").alias("count"))
 
 
 def tfidf(counts: DataFrame, split: DataFrame, key: str, max_terms: int | None = None) -> DataFrame:

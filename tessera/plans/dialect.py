@@ -59,13 +59,13 @@ def _split(df: DataFrame) -> DataFrame:
 
 
 def word_features(p: DataFrame) -> DataFrame:
-    return tx.tfidf(tx.term_counts(p, "post_id", tx.word_ngrams(F.col("text"), 1, 3)), _split(p).select("post_id", "split"),
-                    "post_id")
+    counts = tx.term_counts(p, "post_id", lambda toks: tx.word_ngrams(toks, 1, 3), tx.word_tokens(F.col("text")))
+    return tx.tfidf(counts, _split(p).select("post_id", "split"), "post_id")
 
 
 def char_features(p: DataFrame) -> DataFrame:
-    return tx.tfidf(tx.term_counts(p, "post_id", tx.char_ngrams(F.col("text"), 2, 5)), _split(p).select("post_id", "split"),
-                    "post_id", max_terms=10000)
+    counts = tx.term_counts(p, "post_id", lambda t: tx.char_ngrams(t, 2, 5), tx.collapse_space(F.col("text")))
+    return tx.tfidf(counts, _split(p).select("post_id", "split"), "post_id", max_terms=10000)
 
 
 def word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
