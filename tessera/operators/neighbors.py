@@ -71,8 +71,12 @@ def knn(queries: DataFrame, points: DataFrame, k: int, query_id: str = "id", poi
     qb = max(1, math.ceil(nq / block_rows))
     pb = max(1, math.ceil(np_ / block_rows))
     kk = k + 1 if exclude_self else k
-    q_rep = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb))).withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1))))
-    p_rep = p.withColumn("pb", F.pmod(F.xxhash64("pid"), F.lit(pb))).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    # Both sides' block numbers are ints: a cogroup places rows by the hash of
+    # the typed key, so an int and a long of equal value would never meet.
+    q_rep = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)).cast("int")).withColumn(
+        "pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1))))
+    p_rep = p.withColumn("pb", F.pmod(F.xxhash64("pid"), F.lit(pb)).cast("int")).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
     fn = _block_topk(kk, farthest)
     schema = NEIGHBOUR_SCHEMA
     if group:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def top_with_ties(df: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """Every row whose ``metric`` equals the maximum of its ``by`` group (all ties kept).
@@ -30,25 +32,28 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "pos", par
     row's place in its partition comes from ``monotonically_increasing_id``
     (which counts up within a partition), and each partition is shifted by the
     sizes of the partitions before it (a table with one row per partition,
-    broadcast).  One shuffle in all.
+    broadcast).  The placed rows are written once and both the sizes and the
+    result come from that table: range bounds are sampled anew by every plan
+    that repartitions, so sizes taken from a second pass could belong to other
+    partitions.
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     part = F.spark_partition_id().cast("long")
-    base = df.repartitionByRange(n, *order)
-    ranged = (
-        base.sortWithinPartitions(*order)
+    placed = materialize(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", part)
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part, 33))
-    )
-    sizes = base.select(part.alias("_part")).groupBy("_part").count()
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part, 33)),
+        spark, "positions")
+    sizes = placed.groupBy("_part").count()
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
     return (
-        ranged.join(F.broadcast(offsets), "_part")
+        placed.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
