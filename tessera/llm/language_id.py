@@ -95,6 +95,19 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_col:
         f"id {kind}, lang_pred string, score double, margin double, accepted boolean").withColumnRenamed("id", id_col)
 
 
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", least_margin: float = 0.004) -> DataFrame:
+    """Rows of ``docs`` whose language is accepted, see ``identify_languages``; all columns stay."""
+    judge = _classify(dictionaries, least_margin)
+
+    def run(batches):
+        for batch in batches:
+            texts = batch[text_col].cast(pa.string())
+            for judged in judge([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]):
+                yield batch.filter(judged["accepted"])
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     """Whether a row is kept out of training: a third of all rows, by a checksum of the id."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1

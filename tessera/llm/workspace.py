@@ -46,11 +46,11 @@ class Workspace:
                 where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
 
 
-def having(df: DataFrame, keys: DataFrame, on: str, key_bytes: int = 24) -> DataFrame:
-    """Rows of ``df`` whose ``on`` is in ``keys`` (a written table with unique keys).
+def having(df: DataFrame, keys: DataFrame, on: str, key_bytes: int = 24, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``on`` is in ``keys`` (a written table with unique keys), or isn't with ``how="left_anti"``.
 
     The key list is counted first: up to ``BROADCAST_BYTES`` it goes to every
     task, so ``df`` isn't shuffled; a longer one takes a shuffle join.
     """
     small = keys.count() * key_bytes <= BROADCAST_BYTES
-    return df.join(F.broadcast(keys) if small else keys, on, "left_semi")
+    return df.join(F.broadcast(keys) if small else keys, on, how)
