@@ -3,15 +3,14 @@
 Texts are compared by their sets of word shingles.  Each set gets a short
 signature of minwise tokens.  In each of several independent trees a set walks
 from the root to the node of one chosen minwise token, so similar sets tend to
-meet.  A node with few unlinked pairs is compared exhaustively; a larger one
-branches on further chosen tokens until its nodes are small.  Every link is
-confirmed on the full shingle sets of both texts.
-
-Two things keep groups of copies cheap without losing a link between different
-texts.  Equal sets are one class from the start.  And each node first compares
-its members with its smallest one; members that are linked already, directly or
-through others, need no further comparison, since links only matter for what
-they connect.
+meet.  A node with few members is compared exhaustively; a larger one branches on
+further chosen tokens until its nodes are small.  Every link is confirmed on the
+full shingle sets of both texts.
+
+Groups of copies stay cheap without losing a link between different texts.  Equal
+sets are one class from the start, and every node first compares its members with its
+smallest one.  Only nodes that still hold members of different groups are compared
+further, and there only members whose signatures are close to another group's.
 """
 
 from __future__ import annotations
@@ -22,16 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.grouping import groups
 from tessera.llm.hashing import chunks, mix, shingle_sets, text_bytes, word_hashes
 from tessera.llm.workspace import Workspace, having
 from tessera.session import read_table
 
 TOKENS = 64  # minwise tokens per signature
 BRANCH_AGAIN = 18  # percent of nodes that branch on a second token: 1 / similarity branches on average
-NODE_PAIRS = 2000  # unlinked pairs up to which a node is compared exhaustively
+NODE = 4000  # members up to which a node is compared exhaustively in one task
 LEVELS = 12  # depth at which nodes are compared whatever their size
-# A pair at similarity 0.8 differs in 12 of 64 tokens on average; more than this many has a chance of about 1 in 10^5.
-FAR_APART = 27
 
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(1, 2**32, TOKENS, dtype=np.uint32) | np.uint32(1)
@@ -75,6 +73,12 @@ def _sketch(k: int):
     return run
 
 
+def _far_apart(percent: int) -> int:
+    """Differing tokens that a pair at the least similarity exceeds with a chance of about one in a million."""
+    p = (1 - percent / 100) * 15 / 16
+    return int(TOKENS * p + 5 * np.sqrt(TOKENS * p * (1 - p)))
+
+
 def _apart(a: str, b: str) -> Column:
     """Of the 64 tokens of two sets, how many differ, read from four bits of each."""
     unequal = F.lit(0)
@@ -89,7 +93,7 @@ def _apart(a: str, b: str) -> Column:
 def _may_link(percent: int) -> Column:
     """Pairs whose set sizes and signatures allow the wanted similarity."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (_apart("a", "b") <= FAR_APART)
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (_apart("a", "b") <= _far_apart(percent))
 
 
 def _confirm(k: int, percent: int):
@@ -112,6 +116,65 @@ def _confirm(k: int, percent: int):
     return run
 
 
+def _close_members(percent: int):
+    """Of each node, the members whose size and signature are close to a member of another group."""
+    def run(batches):
+        for rows in groups(batches, ["node"]):
+            marks = np.stack([rows[f"m{i}"].to_numpy() for i in range(4)], axis=1).view(np.uint64)
+            sizes, of = rows["n_shingles"].to_numpy(), np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
+            close = np.zeros(len(rows), bool)
+            for lo in range(0, len(rows), 256):
+                bits = marks[lo:lo + 256, None] ^ marks[None]
+                bits |= bits >> np.uint64(1)
+                bits |= bits >> np.uint64(2)
+                apart = np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=2)
+                small, large = np.minimum.outer(sizes[lo:lo + 256], sizes), np.maximum.outer(sizes[lo:lo + 256], sizes)
+                close[lo:lo + 256] = ((apart <= _far_apart(percent)) & (small * 100 >= large * percent)
+                                      & (of[lo:lo + 256, None] != of[None])).any(axis=1)
+            if close.any():
+                yield rows.select(["node", "id", "group"]).filter(pa.array(close))
+    return run
+
+
+def _node_links(k: int, percent: int):
+    """Links that join the groups of each node as far as any pair of its members does, on full shingle sets.
+
+    One member at a time is compared with all others at once.  Members of the largest group needn't
+    take a turn: any link they have to another group shows when that group's members do.
+    """
+    def run(batches):
+        for rows in groups(batches, ["node"]):
+            data, offsets = text_bytes(rows["text"])
+            parts = [shingle_sets(*word_hashes(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]), k)
+                     for lo, hi in chunks(offsets)]
+            values, sizes = np.concatenate([v for v, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
+            bounds = np.concatenate(([0], np.cumsum(sizes)))
+            owner = np.repeat(np.arange(len(rows)), sizes)
+            by = np.argsort(values, kind="stable")
+            values_by, owner_by = values[by], owner[by]
+            of = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
+            waiting, found = np.ones(len(rows), bool), []
+            while True:
+                largest = np.bincount(of).argmax()
+                turn = np.flatnonzero(waiting & (of != largest))
+                if not len(turn):
+                    break
+                x = int(turn[0])
+                waiting[x] = False
+                own = values[bounds[x]:bounds[x + 1]]
+                lo, hi = np.searchsorted(values_by, own, "left"), np.searchsorted(values_by, own, "right")
+                at = np.arange((hi - lo).sum()) + np.repeat(lo - np.cumsum(hi - lo) + (hi - lo), hi - lo)
+                both = np.bincount(owner_by[at], minlength=len(rows))
+                linked = (both > 0) & (100 * both >= percent * (sizes[x] + sizes - both))
+                for group in np.unique(of[linked & (of != of[x])]).tolist():
+                    found.append((x, int(np.flatnonzero(linked & (of == group))[0])))
+                of[np.isin(of, of[linked])] = of[x]
+            if found:
+                ids = rows["id"]
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(c)) for c in zip(*found)], ["u", "v"])
+    return run
+
+
 def _links(pairs: DataFrame, texts: DataFrame, k: int, percent: int, work: Workspace) -> DataFrame:
     """The pairs ``(u, v)`` that are similar enough on their full shingle sets."""
     ids = work.keep(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "compared")
@@ -163,35 +226,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         stars.alias("b").join(first.select(*brief).alias("a"), F.col("a.id") == F.col("b.least"))
         .filter(_may_link(percent)).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")), "pairs")
     links = _links(pairs, texts, k, percent, work)
-    groups = connected_components(links, "u", "v", work)
+    joined = connected_components(links, "u", "v", work)
 
-    nodes = members.drop("least").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
-    found = []
+    nodes = members.drop("least").join(joined, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_node = lambda df: df.repartition(slots, "node").sortWithinPartitions("node")
+    close = []
     for level in range(LEVELS + 1):
-        per_group = nodes.groupBy("node", "group").agg(F.count("*").alias("c"))
-        per_node = per_group.groupBy("node").agg(
-            ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("open"),
-            F.max(F.struct("c", "group"))["group"].alias("largest")).filter("open > 0")
-        nodes = work.keep(nodes.join(per_node, "node"), "nodes")
-        small = nodes.filter(F.col("open") <= NODE_PAIRS) if level < LEVELS else nodes
-        # Members of a node's largest group are linked already; only the others look for partners.
-        found.append(work.keep(
-            small.filter("group <> largest").alias("a").join(small.alias("b"), "node")
-            .filter((F.col("a.group") != F.col("b.group")) & _may_link(percent))
-            .select(F.greatest("a.id", "b.id").alias("v"), F.least("a.id", "b.id").alias("u")).distinct(), "pairs"))
-        large = nodes.filter(F.col("open") > NODE_PAIRS)
+        open_nodes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b")).filter("a <> b")
+        nodes = work.keep(nodes.join(open_nodes.select("node", "n"), "node"), "nodes")
+        small = nodes.filter(F.col("n") <= NODE) if level < LEVELS else nodes
+        close.append(work.keep(by_node(small.drop("n")).mapInArrow(_close_members(percent), f"node long, id {kind}, group {kind}"), "close"))
+        large = nodes.filter(F.col("n") > NODE)
         if level == LEVELS or large.isEmpty():
             break
-        nodes = _branch(large.drop("open", "largest"), first)
-    more = found[0]
-    for pair in found[1:]:
-        more = more.unionByName(pair)
-    more = work.keep(more.distinct().join(pairs, ["u", "v"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        links = links.unionByName(_links(more, texts, k, percent, work))
-        groups = connected_components(links, "u", "v", work)
-
-    named = classes.join(groups, F.col("class_id") == F.col("id"), "left").select(
+        nodes = _branch(large.drop("n"), first)
+    near = close[0]
+    for part in close[1:]:
+        near = near.unionByName(part)
+    if not near.isEmpty():
+        own = having(texts, work.keep(near.select("id").distinct(), "compared"), "id")
+        links = links.unionByName(by_node(near.join(own, "id")).mapInArrow(_node_links(k, percent), f"u {kind}, v {kind}"))
+        joined = connected_components(links, "u", "v", work)
+
+    named = classes.join(joined, F.col("class_id") == F.col("id"), "left").select(
         "set_a", "set_b", F.coalesce("component_id", "class_id").alias("component_id"))
     return sketches.select("id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.grouping import groups
 from tessera.llm.workspace import Workspace
 from tessera.session import read_table
 
@@ -91,20 +92,9 @@ def _compare(cosine: float):
         return [ids[known], np.bincount(at, copies[other]).astype(np.int64), ids[known][root]]
 
     def run(batches):
-        held = None
-        for batch in batches:
-            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks().to_batches()[0]
-            keys = np.stack([held[k].to_numpy() for k in KEYS])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            yield from found(held, [0, *cuts.tolist()])
-            held = held.slice(int(cuts[-1]) if len(cuts) else 0)
-        if held is not None:
-            yield from found(held, [0, len(held)])
-
-    def found(rows, cuts):
-        out = [x for lo, hi in zip(cuts[:-1], cuts[1:]) if (x := links(rows.slice(lo, hi - lo))) is not None]
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "links", "root"])
+        for rows in groups(batches, KEYS):
+            if found := links(rows):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "links", "root"])
     return run
 
 
@@ -151,10 +141,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = work.keep(members.repartition(slots, *KEYS).sortWithinPartitions(*KEYS, "id").mapInArrow(
         _compare(cosine), "id long, links long, root long"), "links")
-    groups = connected_components(found, "id", "root", work)
+    named_groups = connected_components(found, "id", "root", work)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     good = hashed.select("id").withColumn("good", F.lit(True))
-    named = classes.join(good, "id", "left").join(counts, "id", "left").join(groups, "id", "left").select(
+    named = classes.join(good, "id", "left").join(counts, "id", "left").join(named_groups, "id", "left").select(
         "label", "vector", F.when(F.col("good"), F.coalesce("component_id", "id")).alias("component_id"),
         F.when(F.col("good"), F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return rows.join(named, ["label", "vector"], "left").select(
