@@ -158,7 +158,7 @@ def f_scores(train: DataFrame, columns: Sequence[str], target: str, keep: int) -
     """Univariate regression F statistic of each column against ``target``; the ``keep`` best are selected.
 
     ``(feature_index, f_score, selected)``; ties by smaller index; a constant
-    column scores 0.  One aggregate pass computes every correlation.
+    column scores 0, a perfectly correlated one infinity.  One aggregate pass computes every correlation.
     """
     n = F.count("*")
     aggs = [n.alias("n")] + [
@@ -171,7 +171,7 @@ def f_scores(train: DataFrame, columns: Sequence[str], target: str, keep: int) -
     scores = row.select("n", F.inline(packed)).select(
         "feature_index",
         F.when(F.col("r").isNull() | F.isnan("r"), 0.0)
-        .otherwise(F.try_divide(F.col("r") ** 2, 1 - F.col("r") ** 2) * (F.col("n") - 2)).alias("f_score"))
+        .otherwise(F.coalesce(F.try_divide(F.col("r") ** 2, 1 - F.col("r") ** 2) * (F.col("n") - 2), F.lit(float("inf")))).alias("f_score"))
     rank = F.row_number().over(Window.orderBy(F.desc("f_score"), "feature_index"))
     return scores.withColumn("selected", rank <= keep)
 

@@ -139,14 +139,14 @@ def math_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def array_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Array operations on chat line words: size, sorted, distinct, reversed, padded to 25, first two as a struct."""
+    """Array operations on chat line words: size, sorted, distinct, reversed, padded to 25 or more, first two as a struct."""
     lines = read_table(spark, data_dir, "corpus_lines").filter(F.col("file") == "chat")
     w = F.split(F.lower("text"), " ", -1)
     n = F.size(w)
     return lines.select(
         "line_no", n.alias("n_words"), F.sort_array(w).alias("sorted"), F.array_distinct(w).alias("distinct"),
         F.reverse(w).alias("reversed"),
-        F.slice(F.concat(w, F.array_repeat(F.lit("<pad>"), F.greatest(F.lit(25) - n, F.lit(0)))), 1, 25).alias("padded"),
+        F.concat(w, F.array_repeat(F.lit("<pad>"), F.greatest(F.lit(25) - n, F.lit(0)))).alias("padded"),
         F.struct(F.get(w, 0).alias("first"), F.get(w, 1).alias("second")).alias("head"))
 
 
@@ -209,7 +209,7 @@ FROM (SELECT DISTINCT pattern_id FROM pings WHERE pattern_id IS NOT NULL)
 ARRAY_FUNCTIONS_SQL = """
 SELECT line_no, len(w)::INTEGER AS n_words, list_sort(w) AS sorted,
        list_filter(w, lambda x, i: list_position(w, x) = i) AS distinct, list_reverse(w) AS reversed,
-       list_concat(w, list_transform(range(greatest(25 - len(w), 0)), lambda x: '<pad>'))[1:25] AS padded,
+       list_concat(w, list_transform(range(greatest(25 - len(w), 0)), lambda x: '<pad>')) AS padded,
        {'first': w[1], 'second': w[2]} AS head
 FROM (SELECT line_no, string_split(lower(text), ' ') AS w FROM corpus_lines WHERE file = 'chat')
 """

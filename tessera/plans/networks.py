@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as gr
 from tessera.operators import probability as pr
 from tessera.plans.census import CATEGORICAL, CENSUS_CLEAN_SQL, cleaned
-from tessera.session import read_table
+from tessera.session import materialize, read_table
 
 log = logging.getLogger(__name__)
 ROUTE_SOURCE = "Centrum"
@@ -27,11 +27,19 @@ def class_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorical_nb(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorical naive Bayes fitted and scored on every cleaned row; logs the error ratio."""
+    """Categorical naive Bayes fitted and scored on every cleaned row.
+
+    The error ratio is reported in a one-row table ``categorical-nb-report`` beside the
+    session's other job tables, and as a warning in the log, which Python shows by default.
+    """
     rows = cleaned(spark, data_dir)
     priors = pr.class_priors(rows, "income_label")
     lk = pr.class_likelihoods(rows, CATEGORICAL, "income_label")
     pred = pr.categorical_nb(rows, priors, lk, CATEGORICAL, "person_id", "income_label")
+    pred = materialize(pred, spark, "categorical-nb")
+    ratio = error_ratio(pred)
+    materialize(spark.createDataFrame([(ratio,)], "error_ratio double"), spark, "categorical-nb-report")
+    log.warning("categorical naive Bayes: error ratio %.4f", ratio)
     return pred
 
 
