@@ -95,9 +95,9 @@ def build_cascade(keys: DataFrame, work: Workspace, most_bytes: int = BROADCAST_
             return None
         words = np.zeros(bits // 64, np.int64)
         level = len(cascade.levels)
-        for row in owners.mapInArrow(_set_bits(level, bits, hashes), "w long, bits long").groupBy("w").agg(
-                F.bit_or("bits").alias("bits")).toLocalIterator():
-            words[row["w"]] = row["bits"]
+        found = owners.mapInArrow(_set_bits(level, bits, hashes), "w long, bits long").groupBy("w").agg(
+            F.bit_or("bits").alias("bits")).toArrow()
+        words[found["w"].to_numpy()] = found["bits"].to_numpy()
         cascade.levels.append((words, bits, hashes))
         # The other side's keys that this level wrongly holds are what the next one must hold.
         wrong = work.keep(rest.mapInArrow(_held(words, level, bits, hashes), rest.schema), "wrong")
