@@ -141,6 +141,9 @@ def _node_links(k: int, percent: int):
 
     One member at a time is compared with all others at once.  Members of the largest group needn't
     take a turn: any link they have to another group shows when that group's members do.
+
+    With shingles in order of how rare they are in the node, sets that are similar enough share
+    one of their first few, so only members that do are compared in full.
     """
     def run(batches):
         for rows in groups(batches, ["node"]):
@@ -149,9 +152,7 @@ def _node_links(k: int, percent: int):
                      for lo, hi in chunks(offsets)]
             values, sizes = np.concatenate([v for v, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
             bounds = np.concatenate(([0], np.cumsum(sizes)))
-            owner = np.repeat(np.arange(len(rows)), sizes)
-            by = np.argsort(values, kind="stable")
-            values_by, owner_by = values[by], owner[by]
+            lead = _Leads(values, sizes, percent)
             of = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
             waiting, found = np.ones(len(rows), bool), []
             while True:
@@ -161,20 +162,62 @@ def _node_links(k: int, percent: int):
                     break
                 x = int(turn[0])
                 waiting[x] = False
-                own = values[bounds[x]:bounds[x + 1]]
-                lo, hi = np.searchsorted(values_by, own, "left"), np.searchsorted(values_by, own, "right")
-                at = np.arange((hi - lo).sum()) + np.repeat(lo - np.cumsum(hi - lo) + (hi - lo), hi - lo)
-                both = np.bincount(owner_by[at], minlength=len(rows))
-                linked = (both > 0) & (100 * both >= percent * (sizes[x] + sizes - both))
-                for group in np.unique(of[linked & (of != of[x])]).tolist():
-                    found.append((x, int(np.flatnonzero(linked & (of == group))[0])))
-                of[np.isin(of, of[linked])] = of[x]
+                others = lead.partners(x)
+                others = others[of[others] != of[x]]
+                if not len(others):
+                    continue
+                own, n = values[bounds[x]:bounds[x + 1]], sizes[others]
+                before = np.cumsum(n) - n
+                theirs = values[np.arange(n.sum()) + np.repeat(bounds[others] - before, n)]
+                same = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+                both = np.add.reduceat(same, before, dtype=np.int64)
+                linked = others[100 * both >= percent * (sizes[x] + n - both)]
+                joined, first = np.unique(of[linked], return_index=True)
+                found += [(x, y) for y in linked[first].tolist()]
+                of[np.isin(of, joined)] = of[x]
             if found:
                 ids = rows["id"]
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(c)) for c in zip(*found)], ["u", "v"])
     return run
 
 
+class _Leads:
+    """The rarest shingles of each set of a node, enough of them that similar sets share one.
+
+    If two sets share at least ``n`` shingles, the first shared one has ``n - 1`` others
+    after it in both.  The larger set must share ``percent`` hundredths of its own
+    size; the smaller one more, since the union is at least as large as the other set.
+    """
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray, percent: int):
+        _, code, counts = np.unique(values, return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        rank = rank[code]
+        by = np.lexsort((rank, owner))
+        place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        as_larger = sizes + percent * sizes // -100 + 1
+        as_smaller = sizes + 2 * percent * sizes // -(100 + percent) + 1
+        lead = place < as_larger[owner]
+        self._rank, self._short = rank[by][lead], (place < as_smaller[owner])[lead]
+        self._bounds = np.concatenate(([0], np.cumsum(as_larger)))
+        order = np.argsort(self._rank, kind="stable")
+        self._rank_by, self._owner_by, self._short_by = self._rank[order], owner[lead][order], self._short[order]
+        self._sizes, self._percent = sizes, percent
+
+    def partners(self, x: int) -> np.ndarray:
+        """The sets that may be similar enough to set ``x``, itself included."""
+        own = slice(self._bounds[x], self._bounds[x + 1])
+        lo, hi = (np.searchsorted(self._rank_by, self._rank[own], side) for side in ("left", "right"))
+        n = hi - lo
+        at = np.arange(n.sum()) + np.repeat(lo - np.cumsum(n) + n, n)
+        y = self._owner_by[at]
+        size, other = self._sizes[x], self._sizes[y]
+        fits = np.where(other <= size, self._short_by[at], np.repeat(self._short[own], n))
+        return np.unique(y[fits & (np.minimum(size, other) * 100 >= np.maximum(size, other) * self._percent)])
+
+
 def _links(pairs: DataFrame, texts: DataFrame, k: int, percent: int, work: Workspace) -> DataFrame:
     """The pairs ``(u, v)`` that are similar enough on their full shingle sets."""
     ids = work.keep(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "compared")

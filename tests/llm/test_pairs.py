@@ -54,6 +54,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(df.limit(0)).collect() == []
 
 
+def test_copies_with_many_changes_match_all_pairs(spark):
+    rng = random.Random(12)
+    first = words(rng, 120)
+    rows = []
+    for i in range(150):
+        # Each copy has its own number of new words, so pairs lie on both sides of the limit.
+        copy = list(first)
+        for at in rng.sample(range(len(copy)), rng.randint(0, 5)):
+            copy[at] = f"new{rng.randint(0, 30)}"
+        rows.append((i, " ".join(copy[rng.randint(0, 12):])))
+    sets = {i: shingles(t) for i, t in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == least_reachable(sets, linked)
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     pool = [words(rng, rng.randint(1, 14)) for _ in range(12)]
