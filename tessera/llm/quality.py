@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import NOT_SPACE, chunks, mix, text_bytes, word_hashes
 from tessera.llm.language_id import held_out
+from tessera.llm.workspace import Workspace
 from tessera.session import read_table
 
 BUCKETS = 1 << 17
@@ -85,19 +86,22 @@ def train(texts: list[str], good: np.ndarray, weight: np.ndarray, seed: int = 5)
     return vectors @ (layer[1] - layer[0]), float(bias[1] - bias[0])
 
 
-def fit_quality(labelled: DataFrame, id_col: str, text_col: str, label_col: str, texts: int = 2500,
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, texts: int = 2500,
                 characters: int = 20_000) -> tuple[np.ndarray, float]:
     """Train on at most ``texts`` different texts of each label, none longer than ``characters``.
 
-    The sample takes the texts with the smallest hashes.  Each class counts by its
-    share of all labelled rows, so scores near 0.5 mean what they say.
+    ``labels`` has one row per labelled id.  The sample takes the texts with the smallest
+    hashes, and only those texts leave the table.  Each class counts by its share of all
+    labelled texts, so scores near 0.5 mean what they say.
     """
-    rows = labelled.filter(F.col(label_col).isin(0, 1) & (F.length(text_col) <= characters)).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    different = rows.groupBy("label", F.xxhash64("text").alias("h")).agg(F.min("id").alias("id"))
-    ranked = different.withColumn("r", F.row_number().over(Window.partitionBy("label").orderBy("h")))
-    chosen = ranked.filter(F.col("r") <= texts).select("label", "id", "h")
-    sample = rows.join(F.broadcast(chosen), ["label", "id"]).dropDuplicates(["label", "h"]).orderBy("h", "label").collect()
+    rows = docs.filter(F.length(text_col) <= characters).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
+    known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    different = rows.select("id", "h").join(known, "id").groupBy("label", "h").agg(F.min("id").alias("id"))
+    different = Workspace(docs.sparkSession, "quality").keep(different, "different")
+    least = [different.filter(F.col("label") == c).orderBy("h").limit(texts) for c in (0, 1)]
+    chosen = least[0].unionByName(least[1])
+    sample = rows.join(F.broadcast(chosen), ["id", "h"]).dropDuplicates(["label", "h"]).orderBy("h", "label").collect()
     if not sample:
         return np.zeros(BUCKETS, np.float32), 0.0
     sizes = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
@@ -139,6 +143,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled rows outside the held-out third."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    labelled = docs.filter(~held_out()).select("doc_id", "text").join(labels, "doc_id")
-    model = fit_quality(labelled, "doc_id", "text", "quality")
+    model = fit_quality(docs.filter(~held_out()), labels, "doc_id", "text", "quality")
     return score_quality(docs, model).withColumn("held_out", held_out()).select("doc_id", "held_out", "score", "predicted")

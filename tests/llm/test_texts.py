@@ -40,7 +40,8 @@ def test_quality_of_unseen_texts(spark):
         # Bad texts are made up of shouted words.
         return [(i, t.upper() + "!!" if i % 4 == 0 else t, int(i % 4 > 0)) for i, t, _ in two_languages(seed, 160)]
 
-    model = fit_quality(spark.createDataFrame(rows(7), "doc_id long, text string, quality int"), "doc_id", "text", "quality")
+    known = spark.createDataFrame(rows(7), "doc_id long, text string, quality int")
+    model = fit_quality(known.drop("quality"), known.drop("text"), "doc_id", "text", "quality")
     unseen = rows(8)
     df = spark.createDataFrame([r[:2] for r in unseen] + [(500, None), (501, "")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in score_quality(df, model).collect()}
