@@ -101,7 +101,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     different = Workspace(docs.sparkSession, "quality").keep(different, "different")
     least = [different.filter(F.col("label") == c).orderBy("h").limit(texts) for c in (0, 1)]
     chosen = least[0].unionByName(least[1])
-    sample = rows.join(F.broadcast(chosen), ["id", "h"]).dropDuplicates(["label", "h"]).orderBy("h", "label").collect()
+    sample = rows.join(F.broadcast(chosen), ["id", "h"]).dropDuplicates(["label", "h"]).collect()
+    sample.sort(key=lambda r: (r["h"], r["label"]))
     if not sample:
         return np.zeros(BUCKETS, np.float32), 0.0
     sizes = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
