@@ -5,13 +5,17 @@ trained in NumPy over all texts: each task starts from the same weights and
 takes one pass over its own texts, and the weights are averaged.  A text's score is the sum of its
 words' log-probabilities, each with the word itself masked.
 
-The vocabulary has 1024 entries in 32 groups of 32: the most frequent words of the
-corpus, and shared entries for all other words.  A word's probability is that of its group times
-its own within the group, so a prediction costs 64 outputs and not 1024.
+The network has 1024 entries in 32 groups of 32: the most frequent words of the
+corpus, and shared entries for all other words.  An entry's probability is that of its group times
+its own within the group, so a prediction costs 64 outputs and not 1024.  A word of a shared entry has
+that entry's probability times its own share of the entry's words in the corpus, so every word of
+the corpus has a probability of its own.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +33,21 @@ SIDES = (-2, -1, 1, 2)
 BATCH = 8192
 RATE = 0.1
 MERGED = 32  # weight sets averaged by one task
+KNOWN = 1 << 18  # words whose counts go to every task; rarer ones are looked up by a join
 SHAPES = ((len(SIDES), ENTRIES + 1, SIZE), (GROUPS, SIZE), (GROUPS,), (GROUPS, IN_GROUP, SIZE), (GROUPS, IN_GROUP))
 
 
+class Model(NamedTuple):
+    """What training learns from a corpus."""
+
+    frequent: np.ndarray  # hashes of the words with an entry of their own
+    weights: bytes
+    known: np.ndarray  # sorted hashes of the commoner words
+    known_logs: np.ndarray  # logarithms of their counts, 0 for words with an entry of their own
+    entry_logs: np.ndarray  # for each shared entry, the logarithm of its number of words in the corpus; 0 for others
+    rarer: DataFrame  # (word, n) of all other words found more than once
+
+
 def _start() -> list[np.ndarray]:
     rng = np.random.default_rng(17)
     return [rng.normal(0, 0.05, s).astype(np.float32) if len(s) > 1 and s[-1] == SIZE else np.zeros(s, np.float32) for s in SHAPES]
@@ -45,13 +61,40 @@ def _word_counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, most frequent first."""
-    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, most frequent first."""
     top = counts.orderBy(F.desc("n"), "word").limit(ENTRIES - SHARED).collect()
     return np.array([r["word"] for r in top], np.int64).view(np.uint64)
 
 
+def _shares(counts: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, DataFrame]:
+    """The last four parts of a ``Model``."""
+    size = F.floor(F.log2("n"))
+    least, total = 63, 0
+    for r in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += r["words"]
+        if total > KNOWN:
+            break
+        least = r["size"]
+    own = F.col("word").isin(frequent.view(np.int64).tolist())
+    common = counts.filter((size >= least) & (F.col("n") > 1)).toArrow()
+    words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    other = ~np.isin(words, frequent)
+    known = np.concatenate((frequent, words[other]))
+    logs = np.concatenate((np.zeros(len(frequent)), np.log(n[other])))
+    order = np.argsort(known)
+
+    entry_logs = np.zeros(ENTRIES)
+    for r in counts.filter(~own).groupBy(F.pmod("word", F.lit(SHARED)).alias("rest")).agg(F.sum("n").alias("n")).collect():
+        entry_logs[_place(ENTRIES - SHARED + r["rest"])] = np.log(r["n"])
+    return known[order], logs[order], entry_logs, counts.filter((size < least) & (F.col("n") > 1))
+
+
+def _place(entry):
+    """Where an entry stands among the outputs: neighbours in frequency are dealt over all groups."""
+    return entry % GROUPS * IN_GROUP + entry // GROUPS
+
+
 def _entries(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Vocabulary entries of words; frequent ones are dealt over all groups."""
     out = (ENTRIES - SHARED + (words % np.uint64(SHARED)).astype(np.int64))
@@ -60,7 +103,7 @@ def _entries(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(frequent[order], words), len(frequent) - 1)
         known = frequent[order][at] == words
         out[known] = order[at[known]]
-    return out % GROUPS * IN_GROUP + out // GROUPS
+    return _place(out)
 
 
 def _neighbours(entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -123,7 +166,7 @@ def _texts(batch: pa.RecordBatch, column: int, frequent: np.ndarray):
     for lo, hi in chunks(offsets):
         words, bounds = word_hashes(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
         entries = _entries(words, frequent)
-        yield lo, hi, bounds, entries, _neighbours(entries, bounds)
+        yield lo, hi, bounds, words, entries, _neighbours(entries, bounds)
 
 
 def _row(weights, seen: int):
@@ -145,7 +188,7 @@ def _train(frequent: np.ndarray):
         weights, seen = _start(), 0
         squares = [np.zeros_like(w) for w in weights]
         for batch in batches:
-            for _, _, _, entries, around in _texts(batch, 0, frequent):
+            for *_, entries, around in _texts(batch, 0, frequent):
                 for at in range(0, len(entries), BATCH):
                     _step(weights, squares, around[:, at:at + BATCH], entries[at:at + BATCH])
                 seen += len(entries)
@@ -164,49 +207,70 @@ def _average(batches):
         yield _row([total / seen], seen)
 
 
-def train_model(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, bytes]:
-    """Frequent words and trained weights, from one pass over all texts.
+def train_model(docs: DataFrame, text_col: str = "text") -> Model:
+    """Word counts and trained weights, from one pass over all texts for each.
 
     The weights are averaged by tasks of ``MERGED`` sets each until that many are left, so
     what reaches the driver doesn't grow with the corpus.
     """
     work = Workspace(docs.sparkSession, "language-model")
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    frequent = frequent_words(texts)
+    counts = work.keep(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    frequent = frequent_words(counts)
     sets = work.keep(texts.mapInArrow(_train(frequent), "weights binary, seen long"), "weights")
     while (n := sets.count()) > MERGED:
         sets = work.keep(sets.repartition(-(-n // MERGED)).mapInArrow(_average, "weights binary, seen long"), "weights")
     last = sets.repartition(1).mapInArrow(_average, "weights binary, seen long").first()
-    return frequent, bytes(last["weights"]) if last else _row(_start(), 0)["weights"][0].as_py()
+    weights = bytes(last["weights"]) if last else _row(_start(), 0)["weights"][0].as_py()
+    return Model(frequent, weights, *_shares(counts, frequent))
 
 
-def _score(frequent: np.ndarray, flat: bytes):
+def _score(frequent: np.ndarray, flat: bytes, known: np.ndarray, known_logs: np.ndarray, entry_logs: np.ndarray):
     def run(batches):
         weights = _unpack(flat)
         for batch in batches:
             counts, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-            for lo, hi, bounds, entries, around in _texts(batch, 1, frequent):
+            rare, n_rare = [np.zeros(0, np.uint64)], np.zeros(len(batch), np.int64)
+            for lo, hi, bounds, words, entries, around in _texts(batch, 1, frequent):
                 each = np.zeros(len(entries) + 1)
                 for at in range(0, len(entries), BATCH):
                     own = entries[at:at + BATCH]
                     *_, outer, within = _forward(weights, around[:, at:at + BATCH], own)
                     rows = np.arange(len(own))
                     each[at + 1:at + 1 + len(own)] = outer[rows, own // IN_GROUP] + within[rows, own % IN_GROUP]
+                each[1:] -= entry_logs[entries]
+                missing = np.ones(len(words), bool)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                    missing = known[at] != words
+                    each[1:] += np.where(missing, 0, known_logs[at])
+                rare.append(words[missing])
+                n_rare[lo:hi] = np.diff(np.concatenate(([0], np.cumsum(missing)))[bounds])
                 total = np.cumsum(each)
                 counts[lo:hi], sums[lo:hi] = np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.array(sums)], ["id", "n_words", "log_prob"])
+            ends = np.concatenate(([0], np.cumsum(n_rare))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts), pa.array(sums), pa.ListArray.from_arrays(ends, np.concatenate(rare).view(np.int64))],
+                ["id", "n_words", "log_prob", "rare"])
     return run
 
 
-def score_texts(docs: DataFrame, model: tuple[np.ndarray, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_words, log_prob, mean_log_prob)`` for every row, from its whole text.
 
-    Null texts and texts without words have no words, a sum of 0 and a null mean.
+    Words that the model's corpus lacks count as if it had them once.  Null texts and texts
+    without words have no words, a sum of 0 and a null mean.
     """
+    work = Workspace(docs.sparkSession, "fluency")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_score(*model), f"id {dict(rows.dtypes)['id']}, n_words long, log_prob double").select(
-        F.col("id").alias(id_col), "n_words", "log_prob",
-        F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")).alias("mean_log_prob"))
+    scored = work.keep(rows.mapInArrow(_score(*model[:5]), f"id {dict(rows.dtypes)['id']}, n_words long, log_prob double, rare array<long>")
+                       .withColumn("row", F.monotonically_increasing_id()), "scored")
+    logs = (scored.select("row", F.explode("rare").alias("word")).join(model.rarer, "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("logs")))
+    log_prob = F.col("log_prob") + F.coalesce("logs", F.lit(0.0))
+    return scored.drop("rare").join(logs, "row", "left").select(
+        F.col("id").alias(id_col), "n_words", log_prob.alias("log_prob"),
+        F.when(F.col("n_words") > 0, log_prob / F.col("n_words")).alias("mean_log_prob"))
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:

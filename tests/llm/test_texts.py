@@ -5,9 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import language_model
 from tessera.llm.decontamination import find_benchmark_passages
+from tessera.llm.hashing import text_bytes, word_hashes
 from tessera.llm.language_id import identify_languages, keep_identified, learn_dictionaries
 from tessera.llm.language_model import score_texts, train_model
 from tessera.llm.quality import fit_quality, score_quality
@@ -65,6 +69,23 @@ def test_fluency_prefers_the_usual_order(spark):
     assert got[900]["n_words"] == got[901]["n_words"] == 0 and got[900]["mean_log_prob"] is None
 
 
+@pytest.mark.parametrize("known", [1 << 18, 0])
+def test_words_of_one_entry_have_their_own_probabilities(spark, monkeypatch, known):
+    monkeypatch.setattr(language_model, "KNOWN", known)
+    # Made-up words: 800 common ones, and three rarer ones that share an entry.
+    names = [f"w{i}" for i in range(5000)]
+    data, offsets = text_bytes(pa.array(names))
+    entry = word_hashes(data, offsets)[0] % np.uint64(language_model.SHARED)
+    often, twice, once, unseen = [names[i] for i in np.flatnonzero(entry == entry[0])[:4]]
+    common = [f"c{i}" for i in range(800)]
+    texts = [" ".join(common)] * 20 + [f"c1 {often} c2"] * 12 + [f"c1 {twice} c2"] * 2 + [f"c1 {once} c2"]
+    model = train_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    df = spark.createDataFrame([(i, f"c1 {w} c2") for i, w in enumerate((often, twice, once, unseen))] + [(0, "c1")], "doc_id long, text string")
+    got = {(r["doc_id"], r["n_words"]): r["log_prob"] for r in score_texts(df, model).collect()}
+    assert len(got) == 5
+    assert np.allclose([got[i, 3] - got[2, 3] for i in range(4)], np.log([12, 2, 1, 1]))
+
+
 def overlap(docs, items, window=13):
     """Benchmark overlap by looking up every window at every word."""
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
