@@ -28,7 +28,8 @@ from tessera.session import read_table
 
 TOKENS = 64  # minwise tokens per signature
 BRANCH_AGAIN = 18  # percent of nodes that branch on a second token: 1 / similarity branches on average
-NODE = 4000  # members up to which a node is compared exhaustively in one task
+NODE = 4000  # members up to which a node is compared in one task; larger ones are compared block by block
+KEYS = ["node", "low", "high"]  # a node, and the two of its blocks that are compared
 LEVELS = 12  # depth at which nodes are compared whatever their size
 
 _rng = np.random.default_rng(7)
@@ -117,9 +118,10 @@ def _confirm(k: int, percent: int):
 
 
 def _close_members(percent: int):
-    """Of each node, the members whose size and signature are close to a member of another group."""
+    """Of each two blocks, the members whose size and signature are close to a member of another group."""
     def run(batches):
-        for rows in groups(batches, ["node"]):
+        for rows in groups(batches, KEYS):
+            own, part = rows["low"][0] == rows["high"][0], rows["part"].to_numpy()
             marks = np.stack([rows[f"m{i}"].to_numpy() for i in range(4)], axis=1).view(np.uint64)
             sizes, of = rows["n_shingles"].to_numpy(), np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
             close = np.zeros(len(rows), bool)
@@ -130,14 +132,15 @@ def _close_members(percent: int):
                 apart = np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=2)
                 small, large = np.minimum.outer(sizes[lo:lo + 256], sizes), np.maximum.outer(sizes[lo:lo + 256], sizes)
                 close[lo:lo + 256] = ((apart <= _far_apart(percent)) & (small * 100 >= large * percent)
-                                      & (of[lo:lo + 256, None] != of[None])).any(axis=1)
+                                      & (of[lo:lo + 256, None] != of[None])
+                                      & (own | (part[lo:lo + 256, None] != part[None]))).any(axis=1)
             if close.any():
-                yield rows.select(["node", "id", "group"]).filter(pa.array(close))
+                yield rows.select([*KEYS, "id", "group"]).filter(pa.array(close))
     return run
 
 
 def _node_links(k: int, percent: int):
-    """Links that join the groups of each node as far as any pair of its members does, on full shingle sets.
+    """Links that join the groups of each two blocks as far as any pair of their members does, on full shingle sets.
 
     One member at a time is compared with all others at once.  Members of the largest group needn't
     take a turn: any link they have to another group shows when that group's members do.
@@ -146,7 +149,7 @@ def _node_links(k: int, percent: int):
     one of their first few, so only members that do are compared in full.
     """
     def run(batches):
-        for rows in groups(batches, ["node"]):
+        for rows in groups(batches, KEYS):
             data, offsets = text_bytes(rows["text"])
             parts = [shingle_sets(*word_hashes(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]), k)
                      for lo, hi in chunks(offsets)]
@@ -273,13 +276,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     nodes = members.drop("least").join(joined, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_node = lambda df: df.repartition(slots, "node").sortWithinPartitions("node")
+    by_block = lambda df: df.repartition(slots, *KEYS).sortWithinPartitions(*KEYS)
     close = []
     for level in range(LEVELS + 1):
         open_nodes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b")).filter("a <> b")
         nodes = work.keep(nodes.join(open_nodes.select("node", "n"), "node"), "nodes")
         small = nodes.filter(F.col("n") <= NODE) if level < LEVELS else nodes
-        close.append(work.keep(by_node(small.drop("n")).mapInArrow(_close_members(percent), f"node long, id {kind}, group {kind}"), "close"))
+        close.append(work.keep(by_block(_blocks(small.drop("n"))).mapInArrow(
+            _close_members(percent), f"node long, low int, high int, id {kind}, group {kind}"), "close"))
         large = nodes.filter(F.col("n") > NODE)
         if level == LEVELS or large.isEmpty():
             break
@@ -289,7 +293,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         near = near.unionByName(part)
     if not near.isEmpty():
         own = having(texts, work.keep(near.select("id").distinct(), "compared"), "id")
-        links = links.unionByName(by_node(near.join(own, "id")).mapInArrow(_node_links(k, percent), f"u {kind}, v {kind}"))
+        links = links.unionByName(by_block(near.join(own, "id")).mapInArrow(_node_links(k, percent), f"u {kind}, v {kind}"))
         joined = connected_components(links, "u", "v", work)
 
     named = classes.join(joined, F.col("class_id") == F.col("id"), "left").select(
@@ -299,6 +303,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """Members of the nodes that hold several groups, once for each two blocks that they are compared in.
+
+    A node of up to ``NODE`` members is one block.  In larger ones the largest group has blocks of
+    its own.  These are compared with all others but not with each other, so a large family with few
+    other members takes few comparisons.
+    """
+    n, most = F.col("n"), F.col("most.n")
+    blocks = lambda members: F.ceil(members / (NODE // 2)).cast("int")
+    sizes = (nodes.groupBy("node", "group").agg(F.count("*").alias("n")).groupBy("node")
+             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("most")).filter(n > most)
+             .select("node", (n > NODE).alias("split"), F.col("most.group").alias("largest"), blocks(most).alias("main"), blocks(n - most).alias("rest")))
+    split, in_main, code = F.col("split"), F.col("group") == F.col("largest"), F.xxhash64("id")
+    last = F.col("main") + F.col("rest") - 1
+    part = F.when(~split, 0).when(in_main, F.pmod(code, "main")).otherwise(F.col("main") + F.pmod(code, "rest")).cast("int")
+    others = F.when(~split, F.array(F.lit(0))).when(in_main, F.sequence("main", last)).otherwise(F.sequence(F.lit(0), last))
+    return (nodes.join(sizes, "node").withColumn("part", part).withColumn("other", F.explode(others))
+            .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+            .drop("split", "largest", "main", "rest", "other"))
+
+
 def _branch(nodes: DataFrame, first: DataFrame) -> DataFrame:
     """Members of each node on one or two further tokens, which the node's own hash chooses."""
     again = F.pmod(F.xxhash64("node", F.lit("again")), F.lit(100)) < BRANCH_AGAIN

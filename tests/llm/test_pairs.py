@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from tessera.llm import near_duplicates as near_duplicates_module
 from tessera.llm.components import connected_components
 from tessera.llm.line_duplicates import drop_repeated_lines
 from tessera.llm.near_duplicates import near_duplicates
@@ -70,6 +71,19 @@ def test_copies_with_many_changes_match_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == least_reachable(sets, linked)
 
 
+def test_blocks_of_large_nodes_are_small_and_hold_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "NODE", 40)
+    group = {i: 0 if i < 120 else i % 7 for i in range(200)}
+    rows = [(1, i, g) for i, g in group.items()] + [(2, i, i) for i in range(30)] + [(3, i, 5) for i in range(90)]
+    tasks = {}
+    for r in near_duplicates_module._blocks(spark.createDataFrame(rows, "node long, id long, group long")).collect():
+        tasks.setdefault((r["node"], r["low"], r["high"]), []).append((r["id"], r["part"]))
+    assert max(map(len, tasks.values())) <= 80
+    met = {(node, a, b) for (node, low, high), own in tasks.items() for a, p in own for b, q in own if a < b and (low == high or p != q)}
+    wanted = {(1, a, b) for a in group for b in group if a < b and group[a] != group[b]} | {(2, a, b) for a in range(30) for b in range(a + 1, 30)}
+    assert wanted <= met and not any(node == 3 for node, *_ in tasks)
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     pool = [words(rng, rng.randint(1, 14)) for _ in range(12)]
