@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ class TokenEncoder:
     ASCII sign, and before such a sign that follows a letter.  Tokenizers that first
     split text into words never join text over such a place, so the pieces' ids one
     after another are the text's ids.  Most pieces are words seen before, and those
-    come from memory.  Strings that look like special tokens are ordinary text.
+    come from memory.  Texts that hold one of the file's added tokens, such as an
+    end mark, are encoded whole.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -33,7 +35,8 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content.encode()) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added), re.IGNORECASE) if added else None
         #: Bytes that an id takes.
         self.width = 2 if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self._end = np.uint32(end_id).tobytes()
@@ -58,7 +61,21 @@ class TokenEncoder:
         data, offsets = text_bytes(texts)
         for lo, hi in chunks(offsets, CHUNK_BYTES):
             own = offsets[lo:hi + 1] - offsets[lo]
-            yield lo, hi, *self._ids(data[offsets[lo]:offsets[hi]], own)
+            part = data[offsets[lo]:offsets[hi]]
+            yield lo, hi, *self._with_added(part, own, *self._ids(part, own))
+
+    def _with_added(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same ids, but those of texts that hold an added token come from the whole text."""
+        found = [m.start() for m in self._added.finditer(data)] if self._added and len(data) else []
+        if not found:
+            return ids, bounds
+        parts, sizes, at = [], np.diff(bounds), 0
+        for i in np.unique(np.searchsorted(offsets, found, "right") - 1).tolist():
+            text = data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
+            whole = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            parts += [ids[at:bounds[i]], whole, np.frombuffer(self._end, np.uint32)]
+            sizes[i], at = len(whole) + 1, bounds[i + 1]
+        return np.concatenate([*parts, ids[at:]]), np.concatenate(([0], np.cumsum(sizes)))
 
     def _ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self._ignores_case:

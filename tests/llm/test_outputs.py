@@ -15,12 +15,12 @@ from tessera.llm.url_filter import RULES, filter_urls
 
 from tests.llm.texts import documents
 
-SPACED = ["  a  b ", "é è\n\n x  y", "it's  they're\t ok ", "Ωσ ΑΣ Σ. ", " \n", "x ́y", "你 好 12 345", "a b", "×÷ é× a", "<|endoftext|> hi"]
+# Made-up texts with odd spaces and signs, or with strings that tokenizers reserve.
+SPACED = ["  a  b ", "é è\n\n x  y", "it's  they're\t ok ", "Ωσ ΑΣ Σ. ", " \n", "x ́y", "你 好 12 345", "a b", "×÷ é× a", "<|endoftext|> hi", "a <|endoftext|> b", "a<|ENDOFTEXT|>b", "no <|startoftext|>\n<|endoftext|><|endoftext|>", "<|endof", "text|> c"]
 
 
 def plain_ids(name, end, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [np.array(e.ids + [end], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
