@@ -1,11 +1,10 @@
-"""Near-duplicate documents by a chosen-path similarity join over word shingles.
+"""Near-duplicate documents by a similarity join over minwise tokens of word shingles.
 
 Texts are compared by their sets of word shingles.  Each set gets a short
-signature of minwise tokens.  In each of several independent trees a set walks
-from the root to the node of one chosen minwise token, so similar sets tend to
-meet.  A node with few members is compared exhaustively; a larger one branches on
-further chosen tokens until its nodes are small.  Every link is confirmed on the
-full shingle sets of both texts.
+signature of minwise tokens.  Each of the first few tokens puts a set into one
+node, so similar sets tend to meet.  Every node is compared exhaustively, a large one
+block by block in many tasks: splitting it by further tokens would part similar sets.
+Every link is confirmed on the full shingle sets of both texts.
 
 Groups of copies stay cheap without losing a link between different texts.  Equal
 sets are one class from the start, and every node first compares its members with its
@@ -27,10 +26,8 @@ from tessera.llm.workspace import Workspace, having
 from tessera.session import read_table
 
 TOKENS = 64  # minwise tokens per signature
-BRANCH_AGAIN = 18  # percent of nodes that branch on a second token: 1 / similarity branches on average
 NODE = 4000  # members up to which a node is compared in one task; larger ones are compared block by block
 KEYS = ["node", "low", "high"]  # a node, and the two of its blocks that are compared
-LEVELS = 12  # depth at which nodes are compared whatever their size
 
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(1, 2**32, TOKENS, dtype=np.uint32) | np.uint32(1)
@@ -232,7 +229,7 @@ def _links(pairs: DataFrame, texts: DataFrame, k: int, percent: int, work: Works
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5, percent: int = 80,
-                    trees: int = 8) -> DataFrame:
+                    tables: int = 8) -> DataFrame:
     """Groups of near-duplicate texts: ``(id_col, n_shingles, component_id, kept)``, one row per input row.
 
     Two texts are linked when their sets of distinct ``k``-word shingles share at
@@ -241,8 +238,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     everything reachable over links; its id is its smallest member, the one
     with ``kept``.
 
-    A pair at the least similarity meets in a tree with a chance of
-    ``percent`` hundredths, so eight trees miss about one in 400,000 such pairs.
+    A pair at the least similarity shares each of the ``tables`` tokens that choose its nodes with a chance of
+    ``percent`` hundredths, so eight of them miss about one in 400,000 such pairs, however many texts are alike.
 
     Null and empty texts have no shingles and are linked with nothing.  A text of
     fewer than ``k`` words has one shingle, its whole word sequence.  Ids should be
@@ -262,8 +259,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         .agg(F.min("id").alias("class_id")), "classes")
     first = having(sketches, classes.select(F.col("class_id").alias("id")), "id").dropDuplicates(["id"])
     brief = ["id", "n_shingles", "m0", "m1", "m2", "m3"]
-    roots = first.select(*brief, F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), *brief)
+    roots = first.select(*brief, F.posexplode(F.slice("tokens", 1, tables)).alias("table", "token")).select(
+        F.xxhash64("table", "token").alias("node"), *brief)
     shared = roots.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("least")).filter("n > 1")
     members = work.keep(roots.join(shared.drop("n"), "node"), "members")
 
@@ -277,20 +274,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = members.drop("least").join(joined, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_block = lambda df: df.repartition(slots, *KEYS).sortWithinPartitions(*KEYS)
-    close = []
-    for level in range(LEVELS + 1):
-        open_nodes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b")).filter("a <> b")
-        nodes = work.keep(nodes.join(open_nodes.select("node", "n"), "node"), "nodes")
-        small = nodes.filter(F.col("n") <= NODE) if level < LEVELS else nodes
-        close.append(work.keep(by_block(_blocks(small.drop("n"))).mapInArrow(
-            _close_members(percent), f"node long, low int, high int, id {kind}, group {kind}"), "close"))
-        large = nodes.filter(F.col("n") > NODE)
-        if level == LEVELS or large.isEmpty():
-            break
-        nodes = _branch(large.drop("n"), first)
-    near = close[0]
-    for part in close[1:]:
-        near = near.unionByName(part)
+    near = work.keep(by_block(_blocks(nodes)).mapInArrow(
+        _close_members(percent), f"node long, low int, high int, id {kind}, group {kind}"), "close")
     if not near.isEmpty():
         own = having(texts, work.keep(near.select("id").distinct(), "compared"), "id")
         links = links.unionByName(by_block(near.join(own, "id")).mapInArrow(_node_links(k, percent), f"u {kind}, v {kind}"))
@@ -324,15 +309,6 @@ def _blocks(nodes: DataFrame) -> DataFrame:
             .drop("split", "largest", "main", "rest", "other"))
 
 
-def _branch(nodes: DataFrame, first: DataFrame) -> DataFrame:
-    """Members of each node on one or two further tokens, which the node's own hash chooses."""
-    again = F.pmod(F.xxhash64("node", F.lit("again")), F.lit(100)) < BRANCH_AGAIN
-    turns = F.when(again, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
-    place = F.pmod(F.xxhash64("node", "turn"), F.lit(TOKENS)).cast("int")
-    return (nodes.withColumn("turn", F.explode(turns)).join(first.select("id", "tokens"), "id")
-            .withColumn("node", F.xxhash64("node", "turn", F.get("tokens", place))).drop("turn", "tokens"))
-
-
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word shingles, similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)

@@ -71,6 +71,27 @@ def test_copies_with_many_changes_match_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == least_reachable(sets, linked)
 
 
+def test_large_families_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "NODE", 8)
+    rng = random.Random(21)
+    template, rows = words(rng, 300), []
+    for i in range(150):
+        # Pairs of near copies on one template; texts of different pairs are below the limit.
+        text = list(template)
+        for at in range(rng.randrange(60), 300, 60):
+            text[at] = f"own{i}"
+        copy = list(text)
+        for at in rng.sample(range(300), 4):
+            copy[at] = f"new{i}"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(copy))]
+    sets = {i: shingles(t) for i, t in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = least_reachable(sets, linked)
+    assert len(set(want.values())) > 100
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+
+
 def test_blocks_of_large_nodes_are_small_and_hold_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates_module, "NODE", 40)
     group = {i: 0 if i < 120 else i % 7 for i in range(200)}
