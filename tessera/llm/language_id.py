@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tessera.session import read_table
 
@@ -99,13 +102,12 @@ def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], text_col: s
     """Rows of ``docs`` whose language is accepted, see ``identify_languages``; all columns stay."""
     judge = _classify(dictionaries, least_margin)
 
-    def run(batches):
-        for batch in batches:
-            texts = batch[text_col].cast(pa.string())
-            for judged in judge([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]):
-                yield batch.filter(judged["accepted"])
+    @F.arrow_udf(BooleanType())
+    def accepted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for judged in judge(pa.RecordBatch.from_arrays([part, part], ["id", "text"]) for part in texts):
+            yield judged["accepted"]
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(accepted(F.col(text_col).cast("string")))
 
 
 def held_out(id_col: str = "doc_id"):

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.llm.hashing import _power_tables, chunks, mix, text_bytes, word_hashes
 from tessera.llm.workspace import BROADCAST_BYTES, Workspace, having
@@ -129,8 +130,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "line_no", F.col("source.id").alias("source"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one; adds ``n_lines`` (before) and ``n_dropped``.
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without the lines whose numbers are given."""
+    kept = []
+    for text, numbers in zip(texts, dropped):
+        lines = text.as_py()
+        if lines is not None:
+            lines = lines.split("\n")
+            out = np.zeros(len(lines), bool)
+            numbers = numbers.values.to_numpy()
+            out[numbers[numbers < len(lines)]] = True
+            lines = "\n".join(line for line, gone in zip(lines, out.tolist()) if not gone)
+        kept.append(lines)
+    return pa.array(kept, pa.string())
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8,
+                        counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """``docs`` without the lines that repeat an earlier one; adds the numbers of lines before and of dropped ones.
+
+    These two columns are named by ``counts`` and replace any so named.
 
     See ``repeated_lines`` for what repeats.  All rows and columns stay, also rows
     whose lines all go and so have an empty text.  Null texts stay null, with no lines; rows with a null id stay
@@ -138,16 +158,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     work = Workspace(docs.sparkSession, "line-duplicates")
     repeats = repeated_lines(docs, id_col, text_col, least_words, work)
-    dropped = work.keep(repeats.groupBy("id").agg(F.collect_set("line_no").alias("_dropped")).withColumnRenamed("id", "_id"), "dropped")
+    dropped = work.keep(repeats.groupBy("id").agg(F.collect_set("line_no").alias("dropped")), "dropped")
     # The list of dropped lines goes to every task only if it is small.
-    size = dropped.agg(F.sum(F.size("_dropped") * 4 + 48)).first()[0] or 0
-    rows = docs.join(F.broadcast(dropped) if size <= BROADCAST_BYTES else dropped, F.col(id_col) == F.col("_id"), "left")
-    parts = F.split(text_col, "\n")
-    kept = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    return rows.select(*(F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else F.col(c)
-                         for c in docs.columns if c not in ("n_lines", "n_dropped")),
-                       F.greatest(F.size(parts), F.lit(0)).alias("n_lines"),
-                       F.greatest(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+    size = dropped.agg(F.sum(F.size("dropped") * 4 + 48)).first()[0] or 0
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(
+        F.broadcast(dropped) if size <= BROADCAST_BYTES else dropped, "id", "left")
+    # Only texts that lose lines go through Python.
+    text, cut = F.col("row")[text_col].cast("string"), F.col("dropped").isNotNull()
+    less = F.when(cut, _without_lines(F.when(cut, text), F.when(cut, F.col("dropped")))).otherwise(text)
+    return rows.select(
+        *(less.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in counts),
+        F.greatest(F.size(F.split(text, "\n")), F.lit(0)).alias(counts[0]), F.greatest(F.size("dropped"), F.lit(0)).alias(counts[1]))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -288,6 +288,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, see ``near_duplicates``; all columns stay.
+
+    Of rows that repeat both id and text one stays.  Rows that only share an id stay or go together; rows with a null id stay.
+    """
+    work = Workspace(docs.sparkSession, "one-of-each")
+    others = work.keep(near_duplicates(docs, id_col, text_col, k, percent).filter("not kept").select(id_col).distinct(), "others")
+    again = work.keep(docs.groupBy(id_col).agg(F.count("*").alias("rows")).filter("rows > 1").select(id_col), "repeated")
+    kept = having(docs, others, id_col, how="left_anti")
+    if again.isEmpty():
+        return kept
+    return having(kept, again, id_col, how="left_anti").unionByName(having(kept, again, id_col).dropDuplicates([id_col, text_col]))
+
+
 def _blocks(nodes: DataFrame) -> DataFrame:
     """Members of the nodes that hold several groups, once for each two blocks that they are compared in.
 
