@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Every stage takes ``(spark, docs, data_dir)``: the documents that the one before kept, and the
-folder of the other tables.  All but the last return documents with the same columns.
+folder of the other tables.  All but the last return documents with the same columns, extra ones
+included.  Any column may hold nulls: documents without text go in the first stage, those without an id are never taken
+for copies of others.  A document given in several rows is packed once.  Without documents every stage is empty.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +17,12 @@ from pyspark.sql import functions as F
 from tessera.llm.decontamination import find_benchmark_passages
 from tessera.llm.language_id import keep_identified, learn_dictionaries
 from tessera.llm.line_duplicates import drop_repeated_lines
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import keep_one_of_each
 from tessera.llm.packing import pack
 from tessera.llm.workspace import Workspace, having
 from tessera.session import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
-    """``docs`` without those in ``dropped``, a table with their ``doc_id``."""
-    ids = Workspace(docs.sparkSession, label).keep(dropped.select("doc_id").distinct(), "dropped")
-    return having(docs, ids, "doc_id", how="left_anti")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without text and those whose language can't be told."""
     return keep_identified(docs, learn_dictionaries(docs, "doc_id", "text", "lang"))
@@ -33,21 +30,24 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops lines that an earlier place has, and documents of which nothing is left."""
-    cut = F.col("n_dropped") > 0
-    return (drop_repeated_lines(docs).filter(~cut | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.when(cut, F.length("text").cast(dict(docs.dtypes)["n_chars"])).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    taken = {c.lower() for c in docs.columns}
+    lines, dropped = (next(name for i in count() if (name := f"{kind}{i}") not in taken) for kind in ("n_lines_", "n_dropped_"))
+    cut = F.col(dropped) > 0
+    left = drop_repeated_lines(docs, counts=(lines, dropped)).filter(~cut | F.col("text").rlike(r"\S"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.withColumn("n_chars", F.when(cut, length).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"), "pipeline-near-duplicates")
+    """Keeps one document of each group of near duplicates, and one of rows that repeat a document."""
+    return keep_one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands in the benchmark."""
     found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, found.filter("contaminated"), "pipeline-benchmarks")
+    dropped = Workspace(spark, "contaminated").keep(found.filter("contaminated").select("doc_id").distinct(), "documents")
+    return having(docs, dropped, "doc_id", how="left_anti")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
