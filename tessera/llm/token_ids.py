@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tessera.llm.hashing import LOWER_ASCII, chunks, text_bytes
 
-CHUNK_BYTES = 8 << 20  # positions in a chunk fit 32 bits unless one text alone is longer than that
+CHUNK_BYTES = 2 << 20  # a worker holds some thirty times that while it encodes a chunk
 KNOWN_PIECES = 1_200_000  # encoded pieces a worker process remembers, about 200 MB
 
 _LETTER = np.zeros(256, bool)
