@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import service
 from tessera.operators import telemetry as ops
 from tessera.session import read_table, run_dir, table_path
 from tessera.sources.pings import PING_COLUMNS, parse_ping_lines, read_pings
@@ -18,6 +19,21 @@ def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pings(spark, table_path(data_dir, "pings"))
 
 
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between successive buses of every line at every stop."""
+    return service.stop_headways(_pings(spark, data_dir))
+
+
+def line_transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stop and pair of lines, how often and how soon one line follows the other within half an hour."""
+    return service.transfer_waits(_pings(spark, data_dir), horizon_s=1800)
+
+
+def line_congestion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken stretches of hours with more than 10 % congested pings, for every line."""
+    return service.congestion_spells(_pings(spark, data_dir), threshold=10.0)
+
+
 def hourly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday morning mean delay per hour of line 40 at stop 279."""
     return ops.hourly_delay(_pings(spark, data_dir), line=40, stop=279, hours=("07", "08", "09"))
@@ -195,3 +211,31 @@ SELECT source_file, count(*) AS n_rows,
        max(epoch_us(arrived_at) - epoch_us(ts)) / 1000000 AS max_lag_s
 FROM pings GROUP BY 1
 """
+
+STOP_HEADWAYS_SQL = """
+WITH r AS (SELECT DISTINCT vehicle_id, (ts AT TIME ZONE 'UTC')::DATE AS day, ts, line_id, stop_id
+  FROM pings WHERE at_stop = 1 AND stop_id <> -1),
+p AS (SELECT *, lag((line_id, stop_id)) OVER (PARTITION BY vehicle_id, day ORDER BY ts, line_id, stop_id) AS before FROM r),
+a AS (SELECT * FROM p WHERE before IS NULL OR before <> (line_id, stop_id)),
+h AS (SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY line_id, stop_id, day ORDER BY ts))) / 1e6 AS gap FROM a)
+SELECT line_id, stop_id, count(*) AS n_arrivals, count(gap) AS n_headways, avg(gap) AS avg_headway_s, max(gap) AS max_headway_s
+FROM h GROUP BY 1, 2
+"""
+
+LINE_TRANSFER_WAITS_SQL = """
+WITH r AS (SELECT DISTINCT stop_id, line_id, epoch_us(ts) AS t FROM pings WHERE at_stop = 1 AND stop_id <> -1),
+l AS (SELECT DISTINCT stop_id, line_id AS to_line FROM r),
+q AS (SELECT r.stop_id, r.line_id AS from_line, l.to_line, r.t FROM r JOIN l ON l.stop_id = r.stop_id AND l.to_line <> r.line_id),
+n AS (SELECT q.*, r.t - q.t AS wait FROM q ASOF LEFT JOIN r ON r.stop_id = q.stop_id AND r.line_id = q.to_line AND r.t >= q.t)
+SELECT stop_id, from_line, to_line, count(*) AS n_from, count(*) FILTER (WHERE wait <= 1800000000) AS n_connected,
+       avg(wait / 1e6) FILTER (WHERE wait <= 1800000000) AS avg_wait_s
+FROM n GROUP BY 1, 2, 3
+"""
+
+LINE_CONGESTION_SPELLS_SQL = """
+WITH h AS (SELECT line_id, epoch_us(ts) // 3600000000 AS hour, sum(congestion) AS c, count(*) AS n FROM pings GROUP BY 1, 2),
+k AS (SELECT *, hour - row_number() OVER (PARTITION BY line_id ORDER BY hour) AS run FROM h WHERE 10 * c > n)
+SELECT line_id, to_timestamp(min(hour) * 3600) AS spell_start, to_timestamp(max(hour) * 3600 + 3600) AS spell_end,
+       count(*)::INTEGER AS n_hours, sum(n)::BIGINT AS n_pings, 100.0 * sum(c) / sum(n) AS percentage
+FROM k GROUP BY line_id, run
+"""

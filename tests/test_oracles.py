@@ -20,6 +20,9 @@ CASES = [
     (telemetry.daily_distinct_vehicles_approx, telemetry.DAILY_DISTINCT_VEHICLES_SQL),
     (telemetry.line_on_time_share, telemetry.LINE_ON_TIME_SHARE_SQL),
     (telemetry.feed_lateness, telemetry.FEED_LATENESS_SQL),
+    (telemetry.stop_headways, telemetry.STOP_HEADWAYS_SQL),
+    (telemetry.line_transfer_waits, telemetry.LINE_TRANSFER_WAITS_SQL),
+    (telemetry.line_congestion_spells, telemetry.LINE_CONGESTION_SPELLS_SQL),
     (census.census_null_counts, census.CENSUS_NULL_COUNTS_SQL),
     (census.census_numeric_summary, census.CENSUS_NUMERIC_SUMMARY_SQL),
     (census.census_skewness, census.CENSUS_SKEWNESS_SQL),
