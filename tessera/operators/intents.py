@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import md5_draw
 from tessera.operators.common import broadcast_if_small
+from tessera.session import materialize
 
 CORRECTION_PREFIX = "That’s wrong. You should have said"
 DEFAULT_TAG, DEFAULT_REPLY = "default", "Please rephrase"
@@ -117,17 +118,34 @@ def learned_replies(messages: DataFrame, fixes: DataFrame, slice_by: str = "hour
         "msg_id", F.coalesce("_local", "_carried").alias("learned"))
 
 
-def route(messages: DataFrame, fixes: DataFrame, intents: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(msg_id, source, reply)`` by priority: correction, learned, intent, rule, default."""
+def earlier_replies(turns: DataFrame, messages: DataFrame) -> DataFrame:
+    """``(msg_id, history)``: for each message, the first reply that the log holds for the same text, if sent strictly earlier.
+
+    A reply is the assistant's next turn after the question.  The first one of all decides: if it isn't
+    earlier than a message, none is.  So each text needs one minimum, however often it was asked.
+    Of replies at one instant that with the smaller session_id, then turn, counts.
+    """
+    answers = turns.filter((F.col("role") == "BOT") & F.col("text").isNotNull()).select(
+        "session_id", (F.col("turn") - 1).alias("turn"), F.col("sent_at").alias("replied_at"), F.col("text").alias("reply"))
+    first = messages.select("session_id", "turn", "text", "sent_at").join(answers, ["session_id", "turn"]).filter(
+        "replied_at >= sent_at").groupBy("text").agg(F.min(F.struct("replied_at", "session_id", "turn", "reply")).alias("first"))
+    first = broadcast_if_small(materialize(first, turns.sparkSession, "first_replies"), 100_000)
+    return messages.select("msg_id", "text", "sent_at").join(first, "text").filter(F.col("first.replied_at") < F.col("sent_at")).select(
+        "msg_id", F.col("first.reply").alias("history"))
+
+
+def route(messages: DataFrame, fixes: DataFrame, intents: DataFrame, rules: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """``(msg_id, source, reply)`` by priority: correction, learned, history (if given, see ``earlier_replies``), intent, rule, default."""
     is_fix = fixes.select("msg_id", F.lit(True).alias("_fix"))
     learned = learned_replies(messages, fixes)
     exact = match_exact(messages, intents).select("msg_id", F.col("response").alias("_intent"))
     rule = match_rules(messages, rules).filter("matched").select("msg_id", F.col("response").alias("_rule"))
     j = messages.select("msg_id").join(is_fix, "msg_id", "left").join(learned, "msg_id", "left").join(
         exact, "msg_id", "left").join(rule, "msg_id", "left")
+    j = j.join(history, "msg_id", "left") if history is not None else j.withColumn("history", F.lit(None).cast("string"))
     source = (F.when(F.col("_fix"), "correction").when(F.col("learned").isNotNull(), "learned")
-              .when(F.col("_intent").isNotNull(), "intent").when(F.col("_rule").isNotNull(), "rule").otherwise("default"))
+              .when(F.col("history").isNotNull(), "history").when(F.col("_intent").isNotNull(), "intent").when(F.col("_rule").isNotNull(), "rule").otherwise("default"))
     reply = (F.when(F.col("_fix"), CORRECTION_REPLY).when(F.col("learned").isNotNull(), F.col("learned"))
-             .when(F.col("_intent").isNotNull(), F.col("_intent")).when(F.col("_rule").isNotNull(), F.col("_rule"))
+             .when(F.col("history").isNotNull(), F.col("history")).when(F.col("_intent").isNotNull(), F.col("_intent")).when(F.col("_rule").isNotNull(), F.col("_rule"))
              .otherwise(DEFAULT_REPLY))
     return j.select("msg_id", source.alias("source"), reply.alias("reply"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.common import attach_scalars, broadcast_if_small, to_long
@@ -13,6 +14,8 @@ from tessera.session import materialize
 
 # Largest network enumerated exactly: the joint table has 2^nodes rows.
 MAX_NETWORK_NODES = 20
+# Fitting lists the full assignments that agree with each pattern, up to 4^nodes rows in all.
+MAX_FITTED_NODES = 10
 
 
 def class_priors(df: DataFrame, label: str) -> DataFrame:
@@ -106,3 +109,42 @@ def posteriors(observations: DataFrame, joint: DataFrame, nodes: Sequence[str],
     post = broadcast_if_small(materialize(post, observations.sparkSession, "evidence_patterns"))
     cond = [observations[x].eqNullSafe(post[x]) for x in evidence]
     return observations.join(post, cond).select(id_col, "p_true")
+
+
+def fit_network(observations: DataFrame, table: Sequence[tuple], rounds: int = 10) -> list[tuple[float, float]]:
+    """Probability tables fitted to incomplete observations by expectation maximisation: ``(p_true, rows_expected)`` per table row.
+
+    ``table`` rows are ``(node, parents, given, p_true)``; every node is a boolean column of ``observations``.  In each round an
+    observation's weight of 1 is shared among the full assignments that agree with what it holds, by their
+    joint probability; a node's new probability is its share of the weight with the given parents (the old one if there is none).
+    Observations that no assignment of positive probability agrees with are skipped.
+
+    Spark reduces the observations to distinct patterns (at most 3^nodes) and shares out their weights.  The
+    driver only holds what has the size of the model: the table and one weight per assignment.
+    """
+    nodes = sorted({node for node, *_ in table})
+    if len(nodes) > MAX_FITTED_NODES:
+        raise ValueError(f"{len(nodes)} nodes: fitting is limited to {MAX_FITTED_NODES}")
+    spark = observations.sparkSession
+    bit = lambda test: sum((F.when(test(x), 1 << i).otherwise(0) for i, x in enumerate(nodes)), F.lit(0))
+    patterns = observations.select(bit(lambda x: F.col(x).isNotNull()).alias("known"), bit(F.col).alias("value")).groupBy("known", "value").agg(F.count("*").alias("n"))
+    everything = F.sequence(F.lit(0), F.lit((1 << len(nodes)) - 1))
+    agreeing = materialize(patterns.select("known", "value", "n", F.explode(everything).alias("a")).filter(
+        F.col("a").bitwiseAND(F.col("known")) == F.col("value")), spark, "agreeing_assignments")
+
+    holds = (np.arange(1 << len(nodes))[:, None] >> np.arange(len(nodes)) & 1).astype(bool)
+    true = np.array([holds[:, nodes.index(node)] for node, *_ in table])
+    fits = np.array([np.all([holds[:, nodes.index(p)] == bool(v) for p, v in zip(parents, given)] or [np.ones(len(holds), bool)], axis=0)
+                     for _, parents, given, _ in table])
+    p = np.array([row[3] for row in table], float)
+    expected = np.zeros(len(table))
+    for _ in range(rounds):
+        joint = np.where(fits, np.where(true, p[:, None], 1 - p[:, None]), 1).prod(axis=0)
+        joint = spark.createDataFrame(list(enumerate(joint.tolist())), "a int, joint double")
+        shared = agreeing.join(F.broadcast(joint), "a").withColumn("all", F.sum("joint").over(Window.partitionBy("known", "value")))
+        weight = np.zeros(len(holds))
+        for row in shared.filter("all > 0").groupBy("a").agg(F.sum(F.col("n") * F.col("joint") / F.col("all")).alias("w")).collect():
+            weight[row["a"]] = row["w"]
+        expected = fits @ weight
+        p = np.where(expected > 0, (fits & true) @ weight / np.where(expected > 0, expected, 1), p)
+    return list(zip(p.tolist(), expected.tolist()))

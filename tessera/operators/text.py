@@ -213,7 +213,7 @@ def linear_svm(weights: DataFrame, labels: DataFrame, key: str, label: str, reg:
     indexer = StringIndexer(inputCol=label, outputCol="_y", stringOrderType="alphabetAsc").fit(
         rows.filter(F.col("split") == "train"))
     train = indexer.transform(rows.filter(F.col("split") == "train"))
-    ovr = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=iterations, featuresCol="features", labelCol="_y"),
+    ovr = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=iterations, standardization=False, featuresCol="features", labelCol="_y"),
                     featuresCol="features", labelCol="_y", parallelism=parallelism)
     model = ovr.fit(train)
     test = lab.filter(F.col("split") == "test")
@@ -258,5 +258,6 @@ def fixed_length(docs: DataFrame, key: str, text: str, vocab: DataFrame, length:
 def embed(docs: DataFrame, key: str, text: str, vectors: DataFrame) -> DataFrame:
     """``(key, pos, token, vector)``: every token with its vector from ``vectors (token, vector)`` (null when absent)."""
     toks = docs.select(key, F.posexplode(keras_tokens(F.col(text))).alias("pos", "token"))
-    return toks.join(vectors.select("token", "vector"), "token", "left").select(
+    # A few words make up most of all text, so a small table goes to every task.
+    return toks.join(broadcast_if_small(vectors.select("token", "vector"), 50_000), "token", "left").select(
         key, F.col("pos").cast("int"), "token", "vector")

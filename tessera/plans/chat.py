@@ -184,10 +184,20 @@ def extract_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reply for every user message by priority; replies and learned corrections are written as tables."""
+    return _routed(spark, data_dir, reuse=False)
+
+
+def reuse_earlier_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``route_messages``, but a reply that the log already holds for the same question comes before the intents."""
+    return _routed(spark, data_dir, reuse=True)
+
+
+def _routed(spark: SparkSession, data_dir: str, reuse: bool) -> DataFrame:
     turns = dg.dedup_turns(_turns(spark, data_dir))
     fixes = materialize(it.corrections(turns), spark, "learned_corrections")
     msgs = turns.filter((F.col("role") == "HUMAN") & F.col("text").isNotNull())
-    replies = it.route(msgs, fixes, read_table(spark, data_dir, "intents"), read_table(spark, data_dir, "intent_rules"))
+    replies = it.route(msgs, fixes, read_table(spark, data_dir, "intents"), read_table(spark, data_dir, "intent_rules"),
+                       it.earlier_replies(turns, msgs) if reuse else None)
     return materialize(replies, spark, "routed_replies")
 
 
@@ -372,6 +382,18 @@ SELECT m.msg_id,
 FROM m LEFT JOIN fxid USING (msg_id) LEFT JOIN le USING (msg_id) LEFT JOIN ex USING (msg_id) LEFT JOIN ru USING (msg_id)
 """
 
+REUSE_EARLIER_REPLIES_SQL = f"""
+WITH d AS (SELECT * FROM {_DEDUP}), m AS (SELECT * FROM d WHERE role = 'HUMAN' AND text IS NOT NULL),
+r AS (SELECT m.msg_id AS asked, m.text, b.sent_at, b.session_id, b.turn, b.text AS reply
+      FROM m JOIN d b ON b.session_id = m.session_id AND b.turn = m.turn + 1 AND b.role = 'BOT' AND b.text IS NOT NULL),
+h AS (SELECT m.msg_id, arg_min(r.reply, (r.sent_at, r.session_id, r.turn)) AS reply
+      FROM m JOIN r ON r.text = m.text AND r.sent_at < m.sent_at AND r.asked <> m.msg_id GROUP BY 1),
+o AS ({ROUTE_MESSAGES_SQL})
+SELECT o.msg_id, CASE WHEN o.source NOT IN ('correction', 'learned') AND h.reply IS NOT NULL THEN 'history' ELSE o.source END AS source,
+       CASE WHEN o.source NOT IN ('correction', 'learned') AND h.reply IS NOT NULL THEN h.reply ELSE o.reply END AS reply
+FROM o LEFT JOIN h USING (msg_id)
+"""
+
 _DRAW = "('0x' || substr(md5({x}), 1, 8))::BIGINT / 4294967296.0"
 SAMPLE_BATCHES_SQL = _BUCKETED + """,
 sz AS (SELECT * FROM (VALUES (0, 19, 19), (1, 28, 28), (2, 33, 33), (3, 40, 43), (4, 50, 53), (5, 60, 63), (6, 32, 285)) s(bucket, qs, asz)),

@@ -6,8 +6,6 @@ plus the id sequences and token vectors a neural classifier consumes.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,18 +125,16 @@ def fixed_length_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.fixed_length(p, "post_id", "text", vocab, 250)
 
 
-def token_vectors(p: DataFrame, dims: int = 32, seed: int = 42) -> DataFrame:
-    """``(token, vector array<float>)`` learned by MLlib Word2Vec from the posts' tokens (minimum count 1)."""
-    docs = p.select(tx.keras_tokens(F.col("text")).alias("tokens"))
-    model = Word2Vec(vectorSize=dims, minCount=1, seed=seed, inputCol="tokens", outputCol="v", maxIter=1).fit(docs)
-    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector"))
+def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(token, vector)`` from the pretrained table; of a token listed more than once the smallest ``word_id`` counts."""
+    words = read_table(spark, data_dir, "word_vectors")
+    return words.groupBy("token").agg(F.min_by("vector", "word_id").alias("vector"))
 
 
 def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token of every post with its word vector (vectors learned from the posts themselves)."""
-    p = posts(spark, data_dir)
-    vectors = materialize(token_vectors(p), spark, "dialect_vectors")
-    return tx.embed(p, "post_id", "text", vectors)
+    """Every token of every post with its pretrained word vector, null for words that have none."""
+    vectors = materialize(word_vectors(spark, data_dir), spark, "word_vectors")
+    return tx.embed(posts(spark, data_dir), "post_id", "text", vectors)
 
 
 # Expected results as DuckDB SQL.
@@ -240,3 +236,11 @@ SELECT 100 * (SELECT count(*) FILTER (WHERE actual = predicted) / count(*) FROM
        100 * avg(rc) AS recall, 100 * avg(CASE WHEN pr + rc = 0 THEN 0 ELSE 2 * pr * rc / (pr + rc) END) AS f1
 FROM m
 """
+
+EMBED_TOKENS_SQL = """
+WITH t AS (SELECT post_id, list_filter(string_split(translate(lower(text), '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~' || chr(9) || chr(10), repeat(' ', 34)), ' '),
+                                       lambda x: x <> '') AS tokens FROM dialect_posts),
+p AS (SELECT post_id, unnest(range(len(tokens)))::INTEGER AS pos, unnest(tokens) AS token FROM t),
+v AS (SELECT token, arg_min(vector, word_id) AS vector FROM word_vectors GROUP BY 1)
+SELECT p.post_id, p.pos, p.token, v.vector FROM p LEFT JOIN v USING (token)
+"""

@@ -65,6 +65,16 @@ def network_posteriors(spark: SparkSession, data_dir: str, target: str = "heavy_
     return pr.posteriors(obs, joint, nodes, target, "obs_id")
 
 
+def network_table_fit(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """The network's probability tables fitted to all observations, most of them incomplete."""
+    cpt = read_table(spark, data_dir, "bn_cpt").dropDuplicates(["node", "given"])
+    rows = cpt.select("node", "given", F.from_json("parents", "array<string>").alias("parents"),
+                      F.from_json("given", "array<boolean>").alias("values"), "p_true").orderBy("node", "given").collect()
+    fitted = pr.fit_network(read_table(spark, data_dir, "bn_evidence"), [(r["node"], r["parents"], r["values"], r["p_true"]) for r in rows], rounds)
+    return spark.createDataFrame([(r["node"], r["given"], p, n) for r, (p, n) in zip(rows, fitted)],
+                                 "node string, given string, p_true double, rows_expected double")
+
+
 def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route graph with one weight per pair, both directions."""
     return gr.undirected_edges(read_table(spark, data_dir, "route_edges"))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "pings", "ping_lines", "census", "samples", "dialect_posts", "corpus_lines", "intents", "intent_rules",
+    "pings", "ping_lines", "census", "samples", "dialect_posts", "word_vectors", "corpus_lines", "intents", "intent_rules",
     "chat_sessions", "route_edges", "bn_cpt", "bn_evidence",
 ]
 

@@ -3,10 +3,13 @@
 import heapq
 import itertools
 import json
+import math
+import random
 from collections import deque
 
 import pytest
 
+from tessera.operators import probability as pr
 from tessera.plans import networks
 from tessera.session import read_table
 
@@ -86,3 +89,44 @@ def test_categorical_nb_error_ratio(spark, sf001):
     pred = networks.categorical_nb(spark, sf001)
     majority = pred.groupBy("actual").count().agg({"count": "max"}).first()[0] / pred.count()
     assert networks.error_ratio(pred) <= 1 - majority + 1e-9
+
+
+def _fit_plainly(rows, table, nodes, rounds):
+    """The same rounds over every row and assignment in turn; also the likelihood before each."""
+    p, likelihoods = [r[3] for r in table], []
+    every = [dict(zip(nodes, bits)) for bits in itertools.product([False, True], repeat=len(nodes))]
+    row_of = lambda a, node: next(i for i, r in enumerate(table) if r[0] == node and all(a[x] == v for x, v in zip(r[1], r[2])))
+    for _ in range(rounds):
+        joint = [math.prod(p[row_of(a, n)] if a[n] else 1 - p[row_of(a, n)] for n in nodes) for a in every]
+        seen, true, total = [0.0] * len(table), [0.0] * len(table), 0.0
+        for row in rows:
+            agree = [i for i, a in enumerate(every) if all(v is None or a[n] == v for n, v in zip(nodes, row))]
+            if not (all_of := sum(joint[i] for i in agree)):
+                continue
+            total += math.log(all_of)
+            for i in agree:
+                for n in nodes:
+                    at = row_of(every[i], n)
+                    seen[at] += joint[i] / all_of
+                    true[at] += joint[i] / all_of * every[i][n]
+        likelihoods.append(total)
+        p = [t / s if s else old for t, s, old in zip(true, seen, p)]
+    return list(zip(p, seen)), likelihoods
+
+
+def test_network_fitted_to_incomplete_rows(spark):
+    rng = random.Random(3)
+    nodes = ["rain", "late", "full"]
+    table = [("rain", [], [], 0.5), ("late", ["rain"], [True], 0.6), ("late", ["rain"], [False], 0.3),
+             ("full", ["late", "rain"], [True, True], 0.9), ("full", ["late", "rain"], [True, False], 0.0),
+             ("full", ["late", "rain"], [False, True], 0.4), ("full", ["late", "rain"], [False, False], 0.2)]
+    rows = [tuple(rng.choice([True, False, None]) for _ in nodes) for _ in range(300)] + [(None,) * 3] * 20 + [(False, True, True)] * 5
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "obs_id long, " + ", ".join(f"{n} boolean" for n in nodes)).repartition(4)
+    got = pr.fit_network(df, table, rounds=10)
+    want, likelihoods = _fit_plainly(rows, table, nodes, 10)
+    assert all(abs(x - y) < 1e-9 for a, b in zip(got, want) for x, y in zip(a, b))
+    assert all(b >= a - 1e-9 for a, b in zip(likelihoods, likelihoods[1:]))
+    kept = len(rows) - sum(r == (False, True, True) for r in rows)
+    for node in nodes:
+        assert abs(sum(n for (x, *_), (_, n) in zip(table, got) if x == node) - kept) < 1e-6
+    assert pr.fit_network(df.limit(0), table, rounds=2) == [(r[3], 0.0) for r in table]

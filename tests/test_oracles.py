@@ -57,6 +57,8 @@ CASES = [
     (networks.undirected_edges, networks.UNDIRECTED_EDGES_SQL),
     (networks.network_posteriors, networks.NETWORK_POSTERIORS_SQL),
     (networks.categorical_nb, networks.CATEGORICAL_NB_SQL),
+    (chat.reuse_earlier_replies, chat.REUSE_EARLIER_REPLIES_SQL),
+    (dialect.embed_tokens, dialect.EMBED_TOKENS_SQL),
     (chat.expand_contractions, chat.EXPAND_CONTRACTIONS_SQL),
     (chat.clean_chat_lines, chat.CLEAN_CHAT_LINES_SQL),
     (chat.tokenize_chat_lines, chat.TOKENIZE_CHAT_LINES_SQL),
