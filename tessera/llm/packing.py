@@ -44,6 +44,7 @@ def _cut(tokenizer: str, end_id: int, length: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo).take(pa.array(row)), pa.array(start), pa.array(size), pa.array(sums, pa.int64()),
                      pa.array(sizes[row])], ["id", "start", "length", "ids_crc32", "doc_tokens"])
+        tokens.forget()
     return run
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from tessera.llm.hashing import LOWER_ASCII, chunks, text_bytes
 
 CHUNK_BYTES = 2 << 20  # a worker holds some thirty times that while it encodes a chunk
-KNOWN_PIECES = 1_200_000  # encoded pieces a worker process remembers, about 200 MB
+KNOWN_PIECES = 600_000  # encoded pieces a task remembers, about 100 MB
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -64,6 +64,11 @@ class TokenEncoder:
             part = data[offsets[lo]:offsets[hi]]
             yield lo, hi, *self._with_added(part, own, *self._ids(part, own))
 
+    def forget(self) -> None:
+        """Free what was learned from texts, so that a worker process that waits for its next task holds little memory."""
+        self._known.clear()
+        pa.default_memory_pool().release_unused()
+
     def _with_added(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same ids, but those of texts that hold an added token come from the whole text."""
         found = [m.start() for m in self._added.finditer(data)] if self._added and len(data) else []
@@ -114,7 +119,7 @@ _encoders: dict[tuple[str, int], TokenEncoder] = {}
 
 
 def encoder(path: str, end_id: int) -> TokenEncoder:
-    """This process's encoder for a tokenizer file; it keeps what it has learned from one task to the next."""
+    """This process's encoder for a tokenizer file; tasks call ``forget`` when they end."""
     if (path, end_id) not in _encoders:
         _encoders[path, end_id] = TokenEncoder(path, end_id)
     return _encoders[path, end_id]

@@ -165,6 +165,7 @@ def _write(folder: str, tokenizer: str, end_id: int):
                     yield close()
         if keys:
             yield close()
+        tokens.forget()
     return run
 
 
