@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from tessera.llm.hashing import release_memory
 from tessera.session import read_table
 
 BLOCK = 4096  # bytes compressed at a time, so that the dictionary and not the text's own past decides
@@ -76,6 +77,7 @@ def _classify(dictionaries: dict[str, bytes], least_margin: float):
                 [batch.column(0), pa.array(best, pa.string()), pa.array(scores, pa.float64()), pa.array(margins, pa.float64()),
                  pa.array([b != UNKNOWN and m >= least_margin for b, m in zip(best, margins)], pa.bool_())],
                 ["id", "lang_pred", "score", "margin", "accepted"])
+            release_memory()
     return run
 
 

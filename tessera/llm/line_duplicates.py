@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tessera.llm.hashing import _power_tables, chunks, mix, text_bytes, word_hashes
+from tessera.llm.hashing import _power_tables, chunks, mix, release_memory, text_bytes, word_hashes
 from tessera.llm.workspace import BROADCAST_BYTES, Workspace, having
 from tessera.session import read_table
 
@@ -72,6 +72,7 @@ def _list_lines(least_words: int):
                     [ids, pa.array(lines.number.astype(np.int32)), pa.array(lines.codes(lines.first, lines.end).view(np.int64)),
                      pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), halves[n >= least_words].ravel())],
                     ["id", "line_no", "line", "halves"])
+            release_memory()
     return run
 
 
@@ -93,6 +94,7 @@ def _variants(batches):
                 [pa.array(np.concatenate((code[chosen], code[line])).view(np.int64)),
                  pa.array(np.concatenate((code[chosen], lines.without(line, lines.first[line] + at))).view(np.int64)),
                  pa.array(np.concatenate((np.full(len(chosen), -1), at)).astype(np.int32))], ["line", "key", "at"])
+        release_memory()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8,

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from tessera.llm.hashing import LOWER_ASCII, chunks, text_bytes
+from tessera.llm.hashing import LOWER_ASCII, chunks, release_memory, text_bytes
 
 CHUNK_BYTES = 2 << 20  # a worker holds some thirty times that while it encodes a chunk
 KNOWN_PIECES = 600_000  # encoded pieces a task remembers, about 100 MB
@@ -67,7 +67,7 @@ class TokenEncoder:
     def forget(self) -> None:
         """Free what was learned from texts, so that a worker process that waits for its next task holds little memory."""
         self._known.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _with_added(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same ids, but those of texts that hold an added token come from the whole text."""
