@@ -9,6 +9,8 @@ or last half with another line can have a partner, and only those emit variants.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -133,19 +135,22 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 @F.arrow_udf(StringType())
-def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+def _without_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text without the lines whose numbers are given."""
-    kept = []
-    for text, numbers in zip(texts, dropped):
-        lines = text.as_py()
-        if lines is not None:
-            lines = lines.split("\n")
-            out = np.zeros(len(lines), bool)
-            numbers = numbers.values.to_numpy()
-            out[numbers[numbers < len(lines)]] = True
-            lines = "\n".join(line for line, gone in zip(lines, out.tolist()) if not gone)
-        kept.append(lines)
-    return pa.array(kept, pa.string())
+    for texts, dropped in batches:
+        yield pa.array(map(_cut_lines, texts, dropped), pa.string())
+        release_memory()
+
+
+def _cut_lines(text: pa.Scalar, dropped: pa.Scalar) -> str | None:
+    text = text.as_py()
+    if text is None:
+        return None
+    lines = text.split("\n")
+    gone = np.zeros(len(lines), bool)
+    numbers = dropped.values.to_numpy()
+    gone[numbers[numbers < len(lines)]] = True
+    return "\n".join(line for line, out in zip(lines, gone.tolist()) if not out)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8,
