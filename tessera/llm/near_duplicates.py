@@ -2,8 +2,10 @@
 
 Texts are compared by their sets of word shingles.  Each set gets a short
 signature of minwise tokens.  Each of the first few tokens puts a set into one
-node, so similar sets tend to meet.  Every node is compared exhaustively, a large one
-block by block in many tasks: splitting it by further tokens would part similar sets.
+node, so similar sets tend to meet.  Small nodes are compared exhaustively.  Members of
+large ones branch again by more tokens at once, in as many independent trees as it takes
+for similar sets to meet at that depth.  Nodes that are still large at the last depth
+are compared block by block in many tasks.
 Every link is confirmed on the full shingle sets of both texts.
 
 Groups of copies stay cheap without losing a link between different texts.  Equal
@@ -14,6 +16,8 @@ further, and there only members whose signatures are close to another group's.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +25,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.grouping import groups
-from tessera.llm.hashing import chunks, mix, shingle_sets, text_bytes, word_hashes
+from tessera.llm.hashing import chunks, mix, release_memory, shingle_sets, text_bytes, word_hashes
 from tessera.llm.workspace import Workspace, having
 from tessera.session import read_table
 
 TOKENS = 64  # minwise tokens per signature
-NODE = 4000  # members up to which a node is compared in one task; larger ones are compared block by block
+NODE = 4000  # weight (see ``_weight``) up to which a node is compared in one task
+DEPTHS = (2, 4, 8)  # tokens that choose the nodes of members whose nodes were too large before
+MISSED = 1e-4  # most of the pairs at the least similarity that the trees of one depth may miss
 KEYS = ["node", "low", "high"]  # a node, and the two of its blocks that are compared
 
 _rng = np.random.default_rng(7)
@@ -68,13 +74,32 @@ def _sketch(k: int):
                      *(pa.array(marks[:, i]) for i in range(4)),
                      pa.ListArray.from_arrays(np.arange(0, tokens.size + 1, TOKENS, dtype=np.int32), tokens.view(np.int32).ravel())],
                     ["id", "n_shingles", "set_a", "set_b", "m0", "m1", "m2", "m3", "tokens"])
+            release_memory()
     return run
 
 
 def _far_apart(percent: int) -> int:
-    """Differing tokens that a pair at the least similarity exceeds with a chance of about one in a million."""
-    p = (1 - percent / 100) * 15 / 16
-    return int(TOKENS * p + 5 * np.sqrt(TOKENS * p * (1 - p)))
+    """Differing tokens that a pair at the least similarity exceeds with a chance of at most one in a million."""
+    beyond = 1 - np.cumsum(_binomial((1 - percent / 100) * 15 / 16))
+    return int(np.argmax(beyond <= 1e-6))
+
+
+def _binomial(p: float) -> np.ndarray:
+    """The chance of each number of hits among all tokens of a signature."""
+    return np.array([comb(TOKENS, i) * p**i * (1 - p) ** (TOKENS - i) for i in range(TOKENS + 1)])
+
+
+def _trees(depth: int, percent: int) -> int:
+    """Trees that choose nodes by ``depth`` tokens, enough of them to miss no more than ``MISSED``.
+
+    All trees draw on one signature, so the chance is taken over the number of tokens that a pair shares.
+    """
+    shared = _binomial(percent / 100)
+    meet = np.array([comb(i, depth) / comb(TOKENS, depth) for i in range(TOKENS + 1)])
+    trees = 1
+    while (shared * (1 - meet) ** trees).sum() > MISSED:
+        trees += 1
+    return trees
 
 
 def _apart(a: str, b: str) -> Column:
@@ -239,7 +264,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with ``kept``.
 
     A pair at the least similarity shares each of the ``tables`` tokens that choose its nodes with a chance of
-    ``percent`` hundredths, so eight of them miss about one in 400,000 such pairs, however many texts are alike.
+    ``percent`` hundredths, so eight of them miss about one in 400,000 such pairs.  Where many texts are alike but
+    not linked, members branch again at up to three depths, which miss at most one in 10,000 such pairs each.
 
     Null and empty texts have no shingles and are linked with nothing.  A text of
     fewer than ``k`` words has one shingle, its whole word sequence.  Ids should be
@@ -274,6 +300,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = members.drop("least").join(joined, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_block = lambda df: df.repartition(slots, *KEYS).sortWithinPartitions(*KEYS)
+    nodes = _branched(nodes, first.select("id", "tokens"), percent, work)
     near = work.keep(by_block(_blocks(nodes)).mapInArrow(
         _close_members(percent), f"node long, low int, high int, id {kind}, group {kind}"), "close")
     if not near.isEmpty():
@@ -302,21 +329,56 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return having(kept, again, id_col, how="left_anti").unionByName(having(kept, again, id_col).dropDuplicates([id_col, text_col]))
 
 
+def _weight() -> Column:
+    """What a member adds to its node: one, and one more for every thousand shingles, so that long texts fill a block sooner."""
+    return 1 + F.floor(F.col("n_shingles") / 1000)
+
+
+def _sizes(nodes: DataFrame) -> DataFrame:
+    """Of each node with several groups: its largest one, and the weights of that (``main``) and of the others (``rest``)."""
+    n, most = F.col("n"), F.col("most.n")
+    return (nodes.groupBy("node", "group").agg(F.sum(_weight()).alias("n")).groupBy("node")
+            .agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("most")).filter(n > most)
+            .select("node", F.col("most.group").alias("largest"), most.alias("main"), (n - most).alias("rest")))
+
+
+def _branched(nodes: DataFrame, tokens: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``nodes``, with those that are too large to compare replaced by branches of their members.
+
+    A node is too large if more than ``NODE`` lies outside its largest group.  Two similar members meet in some node of
+    each depth.  If one of these is small enough they are compared there; if none is, both
+    branch again, by more tokens.  What is left at the last depth stays as it is.
+    """
+    done = []
+    for depth in DEPTHS:
+        large = work.keep(_sizes(nodes).filter(F.col("rest") > NODE).select("node"), "large")
+        if large.isEmpty():
+            break
+        done.append(having(nodes, large, "node", how="left_anti"))
+        members = having(nodes, large, "node").drop("node").distinct().join(tokens, "id")
+        tree = F.col("tree")
+        start, step = F.pmod(F.xxhash64("tree"), TOKENS), 2 * F.pmod(F.hash("tree"), TOKENS // 2) + 1
+        path = [F.get("tokens", F.pmod(start + i * step, TOKENS).cast("int")) for i in range(depth)]
+        trees = members.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(_trees(depth, percent)))))
+        nodes = work.keep(trees.withColumn("node", F.xxhash64(F.lit(depth), tree, *path)).select(*nodes.columns), "branches")
+    for part in done:
+        nodes = nodes.unionByName(part)
+    return nodes
+
+
 def _blocks(nodes: DataFrame) -> DataFrame:
     """Members of the nodes that hold several groups, once for each two blocks that they are compared in.
 
-    A node of up to ``NODE`` members is one block.  In larger ones the largest group has blocks of
+    A node of up to ``NODE`` is one block.  In larger ones the largest group has blocks of
     its own.  These are compared with all others but not with each other, so a large family with few
     other members takes few comparisons.
     """
-    n, most = F.col("n"), F.col("most.n")
-    blocks = lambda members: F.ceil(members / (NODE // 2)).cast("int")
-    sizes = (nodes.groupBy("node", "group").agg(F.count("*").alias("n")).groupBy("node")
-             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("most")).filter(n > most)
-             .select("node", (n > NODE).alias("split"), F.col("most.group").alias("largest"), blocks(most).alias("main"), blocks(n - most).alias("rest")))
+    main, rest = F.col("main"), F.col("rest")
+    blocks = lambda weight: F.ceil(weight / (NODE // 2)).cast("int")
+    sizes = _sizes(nodes).select("node", "largest", (main + rest > NODE).alias("split"), blocks(main).alias("main"), blocks(rest).alias("rest"))
     split, in_main, code = F.col("split"), F.col("group") == F.col("largest"), F.xxhash64("id")
-    last = F.col("main") + F.col("rest") - 1
-    part = F.when(~split, 0).when(in_main, F.pmod(code, "main")).otherwise(F.col("main") + F.pmod(code, "rest")).cast("int")
+    last = main + rest - 1
+    part = F.when(~split, 0).when(in_main, F.pmod(code, "main")).otherwise(main + F.pmod(code, "rest")).cast("int")
     others = F.when(~split, F.array(F.lit(0))).when(in_main, F.sequence("main", last)).otherwise(F.sequence(F.lit(0), last))
     return (nodes.join(sizes, "node").withColumn("part", part).withColumn("other", F.explode(others))
             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))

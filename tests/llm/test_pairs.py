@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.llm import near_duplicates as near_duplicates_module
 from tessera.llm.components import connected_components
@@ -92,12 +93,34 @@ def test_large_families_lose_no_pair(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
+def test_members_of_large_nodes_branch_into_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "NODE", 60)
+    rng = random.Random(5)
+    n, tokens = near_duplicates_module.TOKENS, []
+    common = set(rng.sample(range(n), n // 4))
+    for i in range(200):
+        # Made-up signatures: all share a quarter of their tokens, and each two neighbours 17 of 20.
+        own = [7 if at in common else rng.randrange(10**6) for at in range(n)]
+        tokens += [own, [t if rng.random() < 0.85 else rng.randrange(10**6) for t in own]]
+    signatures = spark.createDataFrame(list(enumerate(tokens)), "id long, tokens array<int>")
+    nodes = spark.createDataFrame([(1, i, 10, i) for i in range(400)] + [(2, i, 10, i) for i in range(9)],
+                                  "node long, id long, n_shingles long, group long")
+    got = near_duplicates_module._branched(nodes, signatures, 85, Workspace(spark, "test"))
+    members = {}
+    for r in got.collect():
+        members.setdefault(r["node"], set()).add(r["id"])
+    assert members[2] == set(range(9)) and 1 not in members
+    met = {(a, b) for own in members.values() for a in own for b in own if a < b}
+    assert all((2 * i, 2 * i + 1) in met for i in range(200))
+    assert sum(len(own) * (len(own) - 1) // 2 for own in members.values()) < 400 * 399 // 4
+
+
 def test_blocks_of_large_nodes_are_small_and_hold_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates_module, "NODE", 40)
     group = {i: 0 if i < 120 else i % 7 for i in range(200)}
     rows = [(1, i, g) for i, g in group.items()] + [(2, i, i) for i in range(30)] + [(3, i, 5) for i in range(90)]
     tasks = {}
-    for r in near_duplicates_module._blocks(spark.createDataFrame(rows, "node long, id long, group long")).collect():
+    for r in near_duplicates_module._blocks(spark.createDataFrame(rows, "node long, id long, group long").withColumn("n_shingles", F.lit(1))).collect():
         tasks.setdefault((r["node"], r["low"], r["high"]), []).append((r["id"], r["part"]))
     assert max(map(len, tasks.values())) <= 80
     met = {(node, a, b) for (node, low, high), own in tasks.items() for a, p in own for b, q in own if a < b and (low == high or p != q)}
