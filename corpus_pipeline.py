@@ -23,13 +23,22 @@ from tessera.llm.workspace import Workspace, having
 from tessera.session import read_table
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers in batches of at most 1,000 rows, since both sides hold a batch in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    spark.conf.set(name, str(min(now, 1000) if now > 0 else 1000))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without text and those whose language can't be told."""
+    _small_batches(spark)
     return keep_identified(docs, learn_dictionaries(docs, "doc_id", "text", "lang"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops lines that an earlier place has, and documents of which nothing is left."""
+    _small_batches(spark)
     taken = {c.lower() for c in docs.columns}
     lines, dropped = (next(name for i in count() if (name := f"{kind}{i}") not in taken) for kind in ("n_lines_", "n_dropped_"))
     cut = F.col(dropped) > 0
@@ -40,6 +49,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, and one of rows that repeat a document."""
+    _small_batches(spark)
     return keep_one_of_each(docs)
 
 
@@ -52,6 +62,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs the documents into sequences of 1024 token ids; TOKENIZER_DIR names the tokenizers' folder."""
+    _small_batches(spark)
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
 
 
