@@ -1,13 +1,16 @@
 """Intent matching and reply routing for chat messages.
 
-The intent catalogue and the rule set are small, fixed tables; they are
-broadcast (after a size check) to the message table, which is never gathered.
+The intent catalogue and the rule set are small tables that people write; they are sent
+(after a size check) to the message table, which is never gathered.
 """
 
 from __future__ import annotations
 
+import re
 import string
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ from tessera.session import materialize
 CORRECTION_PREFIX = "That’s wrong. You should have said"
 DEFAULT_TAG, DEFAULT_REPLY = "default", "Please rephrase"
 CORRECTION_REPLY = "Ok.ask me again"
+MOST_EXPRESSIONS = 200_000  # rule expressions that one automaton may hold; each task builds its own
+
+# Parts of an expression: any text of a line, a word boundary, an escaped or plain character.
+_PARTS = re.compile(r"\.\*|\\b|\\[^\w\s]|.", re.DOTALL)
+_SPECIAL = set(r"\^$.|?*+()[]{}")
+_WITHIN_LINE = "[^\n\r\u0085\u2028\u2029]*"
 
 
 def catalogue(intents: DataFrame) -> DataFrame:
@@ -60,20 +69,58 @@ def rule_expressions(rules: DataFrame) -> DataFrame:
     return with_words.select("rule_pos", "tag", "response", expr.alias("expr"))
 
 
+def _needed_text(expr: str) -> str:
+    """The longest text that whatever matches ``expr`` must hold; empty if the expression has other parts than text, ``.*`` and ``\\b``."""
+    found = [""]
+    for part in _PARTS.findall(expr):
+        if part in (".*", r"\b"):
+            found.append("")
+        elif part in _SPECIAL:
+            return ""
+        else:
+            found[-1] += part[-1]
+    return max(found, key=len)
+
+
+def _rule_finder(rules: list[tuple]):
+    """Finds the rule with the largest position for each message; ``rules`` holds ``(rule_pos, tag, response, expr)``."""
+    def run(batches):
+        ordered = sorted(rules, reverse=True)
+        patterns = [re.compile("".join(_WITHIN_LINE if part == ".*" else part for part in _PARTS.findall(r[3]))) for r in ordered]
+        by_text: dict[str, list[int]] = {}
+        for i, rule in enumerate(ordered):
+            by_text.setdefault(_needed_text(rule[3]), []).append(i)
+        always = by_text.pop("", [])
+        automaton = ahocorasick.Automaton()
+        for text, places in by_text.items():
+            automaton.add_word(text, places)
+        automaton.make_automaton()
+
+        def first(text):
+            held = {i for _, places in automaton.iter(text) for i in places} if by_text else set()
+            return next((i for i in sorted(held.union(always)) if patterns[i].search(text)), None)
+
+        for batch in batches:
+            found = [None if text is None else first(text) for text in batch.column(1).to_pylist()]
+            tags, responses = ([default if i is None else ordered[i][at] for i in found] for at, default in ((1, DEFAULT_TAG), (2, DEFAULT_REPLY)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(tags, pa.string()), pa.array(responses, pa.string()), pa.array([i is not None for i in found], pa.bool_())],
+                ["msg_id", "tag", "response", "matched"])
+    return run
+
+
 def match_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """``(msg_id, tag, response, matched)``: the matching rule with the largest position, else the default reply.
 
-    Messages meet the broadcast rule expressions in a nested-loop join on
-    ``regexp_like``; the rule set is a small catalogue, the messages stay put.
+    Every task builds one automaton over a text that each rule expression needs, and reads each message once with
+    it.  Only expressions whose text occurs are tried, so the work hardly grows with the number of rules.
+    Messages stay where they are.  Null texts get the default reply.
     """
-    ex = broadcast_if_small(rule_expressions(rules))
-    m = messages.select("msg_id", "text")
-    hits = m.join(ex, F.regexp_like(F.col("text"), F.col("expr"))).groupBy("msg_id").agg(
-        F.max(F.struct("rule_pos", "tag", "response")).alias("b"))
-    return m.join(hits, "msg_id", "left").select(
-        "msg_id", F.coalesce(F.col("b.tag"), F.lit(DEFAULT_TAG)).alias("tag"),
-        F.coalesce(F.col("b.response"), F.lit(DEFAULT_REPLY)).alias("response"),
-        F.col("b").isNotNull().alias("matched"))
+    found = [tuple(r) for r in rule_expressions(rules).limit(MOST_EXPRESSIONS + 1).collect()]
+    if len(found) > MOST_EXPRESSIONS:
+        raise ValueError(f"more than {MOST_EXPRESSIONS} rule expressions: match them in several calls")
+    m = messages.select("msg_id", F.col("text").cast("string").alias("text"))
+    return m.mapInArrow(_rule_finder(found), f"msg_id {dict(m.dtypes)['msg_id']}, tag string, response string, matched boolean")
 
 
 def corrections(turns: DataFrame, prefix: str = CORRECTION_PREFIX) -> DataFrame:

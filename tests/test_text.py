@@ -119,6 +119,25 @@ def test_rule_intents_match_python_regex(spark, sf001):
         assert got[m.msg_id] == want, m.text
 
 
+def test_rules_on_odd_messages_match_the_expressions_one_by_one(spark):
+    from pyspark.sql import functions as F
+    from tessera.operators import intents as it
+    rules = spark.createDataFrame([
+        (0, "a", r".*\b{w}\b.*", '["hi", "c++", "a.b", "back\\\\b"]', "A"), (1, "b", ".*what.*your.*", "[]", "B"), (2, "c", "^(yes|no)$", "[]", "C"),
+        (3, "d", r".*\b{w}\b.*\brole\b.*", '["what", "which"]', "D"), (4, "e", ".*é{w}.*", '["x", "xy"]', "E"),
+    ], "rule_pos int, tag string, template string, words string, response string")
+    # Made-up messages: parts in the wrong order or on two lines, inside longer words, and with special characters.
+    texts = ["hi", "this", "hi_there", "say hi!", "a.b", "axb", "c++x", "what is your role", "your what", "what\nyour", "what\ryour",
+             "role which", "which role", "which roles", "yes", "yes no", "éxy", "ex", "", " ", None, "HI", "x back\\b y", "whatyour", "éhi"]
+    messages = spark.createDataFrame(list(enumerate(texts)), "msg_id long, text string")
+    got = {r.msg_id: (r.tag, r.matched) for r in it.match_rules(messages, rules).collect()}
+    pairs = messages.crossJoin(it.rule_expressions(rules)).filter(F.regexp_like("text", "expr"))
+    want = {r.msg_id: (r.best.tag, True) for r in pairs.groupBy("msg_id").agg(F.max(F.struct("rule_pos", "tag")).alias("best")).collect()}
+    assert len(want) > 8
+    assert got == {i: want.get(i, ("default", False)) for i in range(len(texts))}
+    assert it.match_rules(messages, rules.limit(0)).filter("matched").count() == 0
+
+
 def test_learned_replies_match_python(spark, sf001):
     from tessera.operators import intents as it
     turns = dg.dedup_turns(chat._turns(spark, sf001))
