@@ -7,7 +7,6 @@ is a log of user (``HUMAN``) and assistant (``BOT``) turns.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from tessera.operators import intents as it
 from tessera.session import materialize, read_table, run_dir
 from tessera.sources.files import write_dataset
 
-log = logging.getLogger(__name__)
-
 # Contraction expansions applied to chat lines (whole tokens, case-insensitive).
 CONTRACTIONS = {
     "i'm": "i am", "don't": "do not", "you're": "you are", "can't": "cannot", "it's": "it is",
@@ -54,9 +51,12 @@ def _pairs(spark, data_dir):
 
 
 def alternating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question-answer pairs of the cleaned chat lines within the length limits; logs the share dropped."""
+    """Question-answer pairs of the cleaned chat lines within the length limits.
+
+    The share that the limits drop is reported in a one-row table ``chat-pairs-report`` in the checkpoint folder.
+    """
     pairs, stats = _pairs(spark, data_dir)
-    log.info("pairs dropped by the length rule: %s", stats.first())
+    materialize(stats, spark, "chat-pairs-report")
     return pairs.select("q_line_no", "a_line_no", "question", "answer")
 
 
@@ -115,7 +115,10 @@ def sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole preparation; writes pairs as text, vocabularies and id sequences by split."""
+    """The whole preparation; writes pairs as text, vocabularies and id sequences by split.
+
+    A one-row table ``report`` beside them holds the share of pairs that the length limits drop.
+    """
     p = prepared(spark, data_dir)
     out = run_dir(spark, "chat_corpus")
     pairs = p["pairs"]
@@ -123,17 +126,20 @@ def chat_corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["split"], text_column="line")
     write_dataset(p["vocab"], os.path.join(out, "vocabulary"), ["side"])
     write_dataset(p["sequences"], os.path.join(out, "sequences"), ["split"])
-    log.info("pairs dropped by the length rule: %s", p["stats"].first())
+    p["stats"].write.parquet(os.path.join(out, "report"))
     return pairs.join(p["sequences"].drop("split"), "q_line_no").select(
         "q_line_no", "split", "question", "answer", "question_ids", "answer_ids")
 
 
 def movie_dialogue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjacent utterance pairs of the movie conversations; logs skipped records by kind."""
+    """Adjacent utterance pairs of the movie conversations.
+
+    Skipped records are counted by kind in a table ``movie-pairs-report`` in the checkpoint folder.
+    """
     lines = read_table(spark, data_dir, "corpus_lines")
     pairs, skipped = dg.movie_pairs(lines.filter(F.col("file") == "movie_lines"),
                                     lines.filter(F.col("file") == "movie_conversations"))
-    log.info("skipped records: %s", skipped.collect())
+    materialize(skipped, spark, "movie-pairs-report")
     return pairs
 
 

@@ -138,6 +138,31 @@ def test_rules_on_odd_messages_match_the_expressions_one_by_one(spark):
     assert it.match_rules(messages, rules.limit(0)).filter("matched").count() == 0
 
 
+def test_chat_jobs_report_what_they_drop(spark, tmp_path):
+    import glob
+    from tessera.session import checkpoint_root
+    # Made-up corpus: of three pairs one has a short answer and one a long question; one movie line and one conversation are broken.
+    sep = " +++$+++ "
+    chat_lines = ["how are you", "i am fine thanks", "who is it", "me", "word " * 30, "that is too long"]
+    movie = [sep.join(("L1", "u0", "m0", "A", "Hi.")), sep.join(("L2", "u1", "m0", "B", "Hello.")), "broken"]
+    talks = [sep.join(("u0", "u1", "m0", "['L1', 'L2']")), "broken too"]
+    rows = [(kind, i, t) for kind, texts in (("chat", chat_lines), ("movie_lines", movie), ("movie_conversations", talks)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "file string, line_no long, text string").write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def reported(job, pattern):
+        before = set(glob.glob(f"{root}/{pattern}"))
+        found = job(spark, str(tmp_path)).count()
+        (path,) = set(glob.glob(f"{root}/{pattern}")) - before
+        return found, spark.read.parquet(path).collect()
+
+    for job, pattern in ((chat.alternating_pairs, "chat-pairs-report-*"), (chat.chat_corpus_prepare, "chat_corpus-*/report")):
+        kept, (report,) = reported(job, pattern)
+        assert (kept, report.n_pairs, report.n_length_dropped) == (1, 3, 2) and abs(report.share_dropped - 2 / 3) < 1e-9
+    kept, skipped = reported(chat.movie_dialogue_pairs, "movie-pairs-report-*")
+    assert kept == 1 and {r.kind: r.n_skipped for r in skipped} == {"utterance": 1, "conversation": 1}
+
+
 def test_learned_replies_match_python(spark, sf001):
     from tessera.operators import intents as it
     turns = dg.dedup_turns(chat._turns(spark, sf001))
