@@ -55,3 +55,21 @@ def test_pairs_join_each_line_with_its_successor(spread_out):
     got = even.alias("q").join(odd.alias("a"), F.expr("a.pos = q.pos + 1")).select(
         F.expr("cast(q.pos / 2 as long)"), "q.text", "a.text").collect()
     assert {tuple(r) for r in got} == want
+
+
+@pytest.mark.parametrize("farthest", [False, True])
+def test_knn_sends_queries_to_few_cells_and_finds_all(spark, monkeypatch, farthest):
+    """Two far clusters and many copies of one vector, in cells so small that the copies fill several parts."""
+    from tessera.operators import neighbors
+    monkeypatch.setattr(neighbors, "LARGEST_CELL", 60)
+    rng = np.random.default_rng(3)
+    vecs = np.concatenate([rng.normal(0, 1, (400, 3)), rng.normal(50, 1, (400, 3)), np.full((300, 3), 7.0)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, features array<double>")
+    searched, search_cells = [], neighbors._search_cells
+    monkeypatch.setattr(neighbors, "_search_cells", lambda q, *rest: searched.append(q.count()) or search_cells(q, *rest))
+    got = {}
+    for r in neighbors.knn(df.filter("id % 5 = 0"), df, 4, farthest=farthest, block_rows=50).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.point_id)
+    dist = np.sqrt(((vecs[::5, None] - vecs[None]) ** 2).sum(axis=2)) * (-1 if farthest else 1)
+    assert got == {5 * i: np.argsort(d, kind="stable")[:4].tolist() for i, d in enumerate(dist)}
+    assert sum(searched) < 0.7 * 220 * len(vecs) / 60
