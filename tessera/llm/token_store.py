@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.llm.hashing import mix
 from tessera.llm.token_ids import encoder
 from tessera.llm.workspace import Workspace
-from tessera.session import read_table
+from tessera.session import read_table, shared_folder
 
 MAGIC = 0x31444B4F54
 SHARD_IDS = 16 << 20  # ids after which a shard is closed
@@ -128,12 +127,6 @@ def _padded(values: np.ndarray) -> bytes:
     return values.tobytes() + bytes(-values.nbytes % 8)
 
 
-def _folder(uri: str):
-    """File system and path of a folder that executors share, from its Spark path."""
-    uri = uri if "://" in uri else "file://" + uri.removeprefix("file:")
-    return FileSystem.from_uri(uri)
-
-
 def _write(folder: str, tokenizer: str, end_id: int):
     def run(batches):
         tokens = encoder(tokenizer, end_id)
@@ -142,7 +135,7 @@ def _write(folder: str, tokenizer: str, end_id: int):
 
         def close():
             nonlocal keys, sizes, parts, held, made
-            files, path = _folder(folder)
+            files, path = shared_folder(folder)
             name = f"{task.partitionId():06d}-{made:04d}.ids"
             own, ends = np.concatenate(keys), np.cumsum(np.concatenate(sizes))
             # A file appears under its name when it is whole, so an attempt that dies or runs twice does no harm.
@@ -178,7 +171,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     empty.  Ids must be integers; a null id is stored as the smallest 64-bit integer,
     and rows that repeat an id stand side by side.  Reading the result is what runs the job: write it once.
     """
-    files, path = _folder(folder)
+    files, path = shared_folder(folder)
     files.create_dir(path, recursive=True)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -188,7 +181,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
 def _digest(folder: str):
     def run(batches):
-        files, path = _folder(folder)
+        files, path = shared_folder(folder)
         for batch in batches:
             for name, start in zip(*(c.to_pylist() for c in batch.columns)):
                 with files.open_input_file(f"{path}/{name}") as file:

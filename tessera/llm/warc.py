@@ -22,9 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.token_store import _folder
 from tessera.llm.workspace import Workspace
-from tessera.session import read_table
+from tessera.session import read_table, shared_folder
 
 FILE_BYTES = 256 << 20  # compressed bytes after which an archive file is closed
 BATCH_BYTES = 8 << 20  # payload bytes that are read before they are handed on
@@ -85,7 +84,7 @@ def capture_records(key: str | None, url: str | None, payload: bytes, digest: st
 
 def _write(folder: str, date: str):
     def run(batches):
-        files, path = _folder(folder)
+        files, path = shared_folder(folder)
         task = TaskContext.get()
         made, out, name, size, last, copy = 0, None, "", 0, None, 0
         for batch in batches:
@@ -122,7 +121,7 @@ def write_warc(captures: DataFrame, folder: str, id_col: str, url_col: str, payl
     rows equal in id and payload are told apart by their order.  Null urls have no target, null ids no key.
     ``date`` (now, by default) is when the captures were made.  Reading the result is what runs the job: write it once.
     """
-    files, path = _folder(folder)
+    files, path = shared_folder(folder)
     files.create_dir(path, recursive=True)
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload")).select(
@@ -184,7 +183,7 @@ def parse_warc(stream, file: str) -> Iterator[dict]:
 
 def _read(folder: str):
     def run(batches):
-        files, path = _folder(folder)
+        files, path = shared_folder(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 held, size = [], 0

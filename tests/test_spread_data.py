@@ -73,3 +73,20 @@ def test_knn_sends_queries_to_few_cells_and_finds_all(spark, monkeypatch, farthe
     dist = np.sqrt(((vecs[::5, None] - vecs[None]) ** 2).sum(axis=2)) * (-1 if farthest else 1)
     assert got == {5 * i: np.argsort(d, kind="stable")[:4].tolist() for i, d in enumerate(dist)}
     assert sum(searched) < 0.7 * 220 * len(vecs) / 60
+
+
+@pytest.mark.parametrize("farthest", [False, True])
+def test_knn_sends_a_query_once_however_many_cells_it_sees(spark, monkeypatch, farthest):
+    """In ten dimensions nearly every cell can hold a neighbour."""
+    from tessera.operators import neighbors
+    x = np.random.default_rng(5).normal(size=(600, 10))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+    sent, search_cells = [], neighbors._search_cells
+    monkeypatch.setattr(neighbors, "_search_cells", lambda q, *rest: sent.append(q.count()) or search_cells(q, *rest))
+    got = {}
+    for r in neighbors.knn(df.filter("id < 60"), df, 3, farthest=farthest, exclude_self=True, block_rows=50).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.point_id)
+    dist = np.sqrt(((x[:60, None] - x[None]) ** 2).sum(axis=2)) * (-1 if farthest else 1)
+    dist[np.arange(60), np.arange(60)] = np.inf
+    assert got == {i: np.argsort(d, kind="stable")[:3].tolist() for i, d in enumerate(dist)}
+    assert sum(sent) == 60
