@@ -83,7 +83,7 @@ def _nb(p: DataFrame, weights: DataFrame) -> DataFrame:
 def multinomial_nb_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes dialect predictions for test posts."""
     p = posts(spark, data_dir)
-    return _nb(p, materialize(word_features(p), spark, "word_tfidf"))
+    return _nb(p, word_features(p))
 
 
 def linear_svm_text(spark: SparkSession, data_dir: str) -> DataFrame:
