@@ -101,6 +101,23 @@ def test_naive_bayes_matches_direct_formula(spark):
     assert r.predicted == ("A" if sa > sb else "B")
 
 
+def test_naive_bayes_reads_the_weights_once(spark):
+    """They are the largest table, so no step may compute or shuffle them anew."""
+    from tessera.operators.text import multinomial_nb
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    w = spark.createDataFrame([(i, t, 0.5) for i in range(20) for t in ("x", f"t{i % 4}")], "id long, term string, weight double")
+    lab = spark.createDataFrame([(i, "AB"[i % 2], "test" if i > 15 else "train") for i in range(20)], "id long, c string, split string")
+    found = multinomial_nb(w.mapInPandas(count, w.schema), lab, "id", "c").collect()
+    assert sorted((r.id, r.predicted) for r in found) == [(i, "AB"[i % 2]) for i in range(16, 20)]
+    assert read.value == 40
+
+
 def test_rule_intents_match_python_regex(spark, sf001):
     import json
     import re
